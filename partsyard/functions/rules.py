@@ -108,6 +108,14 @@ def price_new(price_text: Column) -> Column:
     return F.replace(price_text, F.lit("$"), F.lit(""))
 
 
+def named_struct(**fields: Column) -> Column:
+    """Struct with explicit field names (safe inside higher-order lambdas)."""
+    args = []
+    for name, value in fields.items():
+        args.extend([F.lit(name), value])
+    return F.named_struct(*args)
+
+
 def _last(arr: Column, pred) -> Column:
     return F.try_element_at(F.filter(arr, pred), F.lit(-1))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsyard.functions.rules import catalog_url, has_text
+from partsyard.functions.rules import catalog_url, has_text, named_struct
 from partsyard.sources import tables
 
 DEFAULT_SITE = "https://parts.example.test"
@@ -50,9 +50,9 @@ def expand_options(options: DataFrame, site: str, run_ts: str) -> DataFrame:
     """
     kept = F.filter(F.col("parts"), lambda p: F.coalesce(p["slug"], F.lit("")) != F.lit(""))
     placeholder = F.col("load_failed") | (F.coalesce(F.size(kept), F.lit(0)) == 0)
-    empty_part = F.array(F.struct(F.lit("").alias("name"), F.lit("").alias("slug")))
+    empty_part = F.array(named_struct(name=F.lit(""), slug=F.lit("")))
     part_list = F.when(placeholder, empty_part).otherwise(
-        F.transform(kept, lambda p: F.struct(F.coalesce(p["name"], F.lit("")).alias("name"), p["slug"].alias("slug")))
+        F.transform(kept, lambda p: named_struct(name=F.coalesce(p["name"], F.lit("")), slug=p["slug"]))
     )
     exploded = options.select(
         "*",
