@@ -21,6 +21,9 @@ Script and style contents are not text, comments are dropped.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -34,24 +37,71 @@ class Raw(str):
     """Character data of a script or style element (not page text)."""
 
 
+class Comment:
+    """A comment node: not text, but it separates the text pieces around it."""
+
+    __slots__ = ("text",)
+
+    def __init__(self, text: str):
+        self.text = text
+
+
 class El:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes")
+    """An element; ``idx`` is its document-order position and ``end`` the
+    position after its last descendant, so a subtree is a position range."""
+
+    __slots__ = ("tag", "attrs", "children", "parent", "classes", "idx", "end", "doc")
 
-    def __init__(self, tag: str, attrs: dict, parent: "El | None"):
+    def __init__(self, tag: str, attrs: dict, parent: "El | None", idx: int = -1, doc=None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
         cls = attrs.get("class")
         self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.idx = idx
+        self.end = idx + 1
+        self.doc = doc
+
+
+class _Index:
+    """Document-order element lists, overall and per tag and per class."""
+
+    __slots__ = ("elements", "by_tag", "by_class", "_pos")
+
+    def __init__(self):
+        self.elements: list[El] = []
+        self.by_tag: dict[str, list[El]] = {}
+        self.by_class: dict[str, list[El]] = {}
+        self._pos: dict[int, list[int]] = {}
+
+    def add(self, el: El) -> None:
+        self.elements.append(el)
+        self.by_tag.setdefault(el.tag, []).append(el)
+        for c in el.classes:
+            self.by_class.setdefault(c, []).append(el)
+
+    def positions(self, lst: list[El]) -> list[int]:
+        key = id(lst)
+        pos = self._pos.get(key)
+        if pos is None or len(pos) != len(lst):
+            pos = [e.idx for e in lst]
+            self._pos[key] = pos
+        return pos
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = El("[document]", {}, None)
+        self.index = _Index()
+        self.root = El("[document]", {}, None, -1, self.index)
         self.stack = [self.root]
 
+    def _new(self, tag, attrs, parent) -> El:
+        el = El(tag, self._attrs(attrs), parent, len(self.index.elements), self.index)
+        self.index.add(el)
+        return el
+
     @staticmethod
     def _attrs(attrs):
         out = {}
@@ -61,23 +111,37 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         parent = self.stack[-1]
-        el = El(tag, self._attrs(attrs), parent)
+        el = self._new(tag, attrs, parent)
         parent.children.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
         parent = self.stack[-1]
-        parent.children.append(El(tag, self._attrs(attrs), parent))
+        parent.children.append(self._new(tag, attrs, parent))
 
     def handle_endtag(self, tag):
         stack = self.stack
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag == tag:
+                end = len(self.index.elements)
+                for el in stack[i:]:
+                    el.end = end
                 del stack[i:]
                 return
 
+    def finish(self) -> El:
+        end = len(self.index.elements)
+        for el in self.stack:
+            el.end = end
+        return self.root
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(Comment(data))
+
     def handle_data(self, data):
+        if not data:
+            return
         parent = self.stack[-1]
         kids = parent.children
         raw = parent.tag in RAW_TEXT_TAGS
@@ -89,10 +153,79 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> El:
+    fast = _fast_parse(html)
+    if fast is not None:
+        return fast
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    return builder.finish()
+
+
+# A strict tokenizer for well-formed markup.  It produces the same tree as
+# the standard tokenizer for the constructs it accepts; any page with a
+# construct outside this grammar (stray '<', processing instructions,
+# CDATA sections, unusual attribute syntax) is parsed by the standard one.
+_ATTR = r"""[^\s/>"'=<]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]*[^\s"'=<>`/]))?"""
+_TOKEN = re.compile(
+    r"<!--(.*?)-->"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00<]*)((?:\s+" + _ATTR + r")*)\s*(/?)>"
+    r"|<!(?:DOCTYPE|doctype)[^<>]*>",
+    re.S,
+)
+_ATTR_ONE = re.compile(r"""([^\s/>"'=<]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+))?""")
+_RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_TAGS}
+
+
+def _fast_attrs(text: str) -> list:
+    out = []
+    for m in _ATTR_ONE.finditer(text):
+        name, value = m.group(1).lower(), m.group(2)
+        if value is not None:
+            if value[:1] in ("'", '"'):
+                value = value[1:-1]
+            value = unescape(value)
+        out.append((name, value))
+    return out
+
+
+def _fast_parse(html: str) -> El | None:
+    builder = _TreeBuilder()
+    pos = 0
+    n = len(html)
+    token = _TOKEN
+    while pos < n:
+        lt = html.find("<", pos)
+        if lt < 0:
+            builder.handle_data(unescape(html[pos:]))
+            break
+        if lt > pos:
+            builder.handle_data(unescape(html[pos:lt]))
+        m = token.match(html, lt)
+        if m is None:
+            return None
+        if m.group(1) is not None:
+            builder.handle_comment(m.group(1))
+        elif m.group(3) is not None:
+            name = m.group(3).lower()
+            if m.group(2):
+                builder.handle_endtag(name)
+            else:
+                attrs = _fast_attrs(m.group(4)) if m.group(4) else []
+                if m.group(5):
+                    builder.handle_startendtag(name, attrs)
+                else:
+                    builder.handle_starttag(name, attrs)
+                    if name in RAW_TEXT_TAGS:
+                        end = _RAW_END[name].search(html, m.end())
+                        if end is None:
+                            return None
+                        if end.start() > m.end():
+                            builder.handle_data(html[m.end():end.start()])
+                        pos = end.start()
+                        continue
+        pos = m.end()
+    return builder.finish()
 
 
 # ---------------------------------------------------------------- traversal
@@ -109,7 +242,20 @@ def iter_elements(el: El):
 
 
 def find_all(el: El, tag: str | None = None, cls: str | None = None, pred=None):
-    for node in iter_elements(el):
+    """Descendants of ``el`` in document order matching tag, class and predicate."""
+    index = el.doc
+    if cls is not None:
+        cands = index.by_class.get(cls, ())
+    elif tag is not None:
+        cands = index.by_tag.get(tag, ())
+    else:
+        cands = index.elements
+    if not cands:
+        return
+    pos = index.positions(cands)
+    i = bisect_right(pos, el.idx)
+    stop = bisect_left(pos, el.end, lo=i)
+    for node in cands[i:stop]:
         if tag is not None and node.tag != tag:
             continue
         if cls is not None and cls not in node.classes:
@@ -144,7 +290,7 @@ def iter_pieces(el: El):
         if isinstance(node, str):
             if not isinstance(node, Raw):
                 yield node
-        else:
+        elif isinstance(node, El):
             stack.extend(reversed(node.children))
 
 
@@ -172,6 +318,8 @@ def only_string(el: El) -> str | None:
         child = node.children[0]
         if isinstance(child, str):
             return child
+        if isinstance(child, Comment):
+            return child.text
         node = child
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
-from partsyard.plans.pages import kept_yards, last_per_yard, staged_pages, staged_rows
+from partsyard.plans.pages import kept_yards, last_per_yard, spread_for_parse, staged_pages, staged_rows
 from partsyard.sources import tables
 
 _RAW_FIELDS = (
@@ -255,7 +255,8 @@ def interchange_probe(
 
 def new_listings_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Detail links seen for the first time per UTC fetch day (all landings)."""
-    rows = staged_rows(tables.landed_pages(spark, folder).withColumn("day", R.utc_date(F.col("fetched_at"))))
+    landed = spread_for_parse(tables.landed_pages(spark, folder))
+    rows = staged_rows(landed.withColumn("day", R.utc_date(F.col("fetched_at"))))
     ex = raw_listing_rows(rows, keep=("day",)).select(
         "day", F.col("r.link_href").alias("detail_url"), (F.col("layout") == "old").alias("is_old")
     ).filter(F.col("detail_url").isNotNull())

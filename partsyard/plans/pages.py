@@ -10,8 +10,8 @@ when any of them is, so ``max(struct(fetched_at, has_html))`` answers it.
 
 The staged page table (one Arrow UDF call per current page, see
 ``partsyard.operators.extract``) feeds every listing job.  Jobs that read
-it more than once materialise it with ``checkpoint()`` into the shared
-checkpoint folder, so the parse runs once and lineage is cut.
+it more than once write it once as Parquet into the shared checkpoint
+folder and read it back, so the parse runs once and lineage is cut.
 """
 
 from __future__ import annotations
@@ -33,6 +33,19 @@ def current_rows(landed: DataFrame) -> DataFrame:
     return cur.select("url", F.col("c.fetched_at").alias("fetched_at"), F.col("c.html").alias("html"), "n_fetches")
 
 
+def spread_for_parse(rows: DataFrame) -> DataFrame:
+    """Give the Python parse at least one task per core.
+
+    Large inputs already arrive in many splits and are left alone (no
+    shuffle of html); only an input with fewer splits than the default
+    parallelism is redistributed round-robin.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def staged_rows(rows: DataFrame) -> DataFrame:
     """Add byte size, content flag and the staged DOM struct; drop the html."""
     html = F.col("html")
@@ -49,15 +62,15 @@ def staged_rows(rows: DataFrame) -> DataFrame:
 def staged_pages(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
     """Current page of every landed url with its staged DOM facts.
 
-    ``materialize=True`` writes the result once to the shared checkpoint
-    folder (reliable checkpoint) for jobs that read it several times.
+    ``materialize=True`` writes the result once as Parquet under the shared
+    checkpoint folder for jobs that read it several times, so the parse
+    runs once and later readers prune columns.
     """
     pages = staged_rows(current_rows(tables.landed_pages(spark, folder)))
     if materialize:
-        from partsyard.session import ensure_checkpoint_dir
+        from partsyard.session import materialize as write_once
 
-        ensure_checkpoint_dir(spark)
-        pages = pages.checkpoint(eager=True)
+        pages = write_once(pages, "staged-pages")
     return pages
 
 
@@ -107,7 +120,7 @@ def page_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_layout_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows per UTC day and layout, repeats included, with their bytes."""
-    rows = staged_rows(tables.landed_pages(spark, folder))
+    rows = staged_rows(spread_for_parse(tables.landed_pages(spark, folder)))
     return rows.groupBy(R.utc_date(F.col("fetched_at")).alias("day"), "layout").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("bytes").cast("long").alias("bytes")
     )

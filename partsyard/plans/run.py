@@ -11,8 +11,8 @@ the individual jobs:
 * records whose pages break extraction (dead letters);
 * record metrics, run totals and the listings themselves.
 
-The staged page table is checkpointed once (it feeds applications, page
-runs and listing rows).  Every other step is a join or aggregation keyed on
+The staged page table is written once to the shared checkpoint folder (it
+feeds applications, page runs and listing rows).  Every other step is a join or aggregation keyed on
 a URL, a target or a record, so each shuffle is bounded by the size of one
 key's group: a page has a bounded number of applications and rows, and a
 target at most 1000 pages.
@@ -311,7 +311,10 @@ class ListingRun:
 
     @cached_property
     def page_listings(self) -> DataFrame:
-        return listings_of_pages(self.pages).withColumnRenamed("url", "page_url")
+        """Listing rows of the pages some target kept (only those pages are exploded)."""
+        kept_urls = self.page_prefix.select(F.col("page_url").alias("url")).distinct()
+        pages = self.pages.join(kept_urls, "url", "left_semi")
+        return listings_of_pages(pages).withColumnRenamed("url", "page_url")
 
     @cached_property
     def listings(self) -> DataFrame:
