@@ -24,9 +24,26 @@ from partsyard.operators.extract import stage
 from partsyard.sources import tables
 
 
+def parse_partitions(spark: SparkSession) -> int:
+    """Partitions for the shuffle in front of the page parse.
+
+    The parse is the costliest step per byte, so it keeps the configured
+    shuffle width (at least one task per core): an explicit partition count
+    is not merged away by adaptive coalescing, which would otherwise pack a
+    few MB of compressed pages into a single Python task.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def current_rows(landed: DataFrame) -> DataFrame:
-    """One row per url: its current html and fetch time, and how often it landed."""
-    cur = landed.groupBy("url").agg(
+    """One row per url: its current html and fetch time, and how often it landed.
+
+    Rows are hash-partitioned on ``url`` once; the aggregation reuses that
+    partitioning, so the html crosses the network once.
+    """
+    by_url = landed.repartition(parse_partitions(landed.sparkSession), "url")
+    cur = by_url.groupBy("url").agg(
         F.max(F.struct("fetched_at", "html")).alias("c"),
         F.count(F.lit(1)).alias("n_fetches"),
     )
@@ -66,7 +83,22 @@ def staged_pages(spark: SparkSession, folder: str, materialize: bool = False) ->
     checkpoint folder for jobs that read it several times, so the parse
     runs once and later readers prune columns.
     """
-    pages = staged_rows(current_rows(tables.landed_pages(spark, folder)))
+    return _stage(tables.landed_pages(spark, folder), materialize)
+
+
+def staged_pages_of(spark: SparkSession, folder: str, urls: DataFrame, materialize: bool = False) -> DataFrame:
+    """Current pages of the urls in ``urls`` only, staged.
+
+    The semi join runs before the parse, so the Python step only sees the
+    pages a job needs.  All landings of a url are kept or dropped together,
+    so the current row of each kept url is the same as over all pages.
+    """
+    landed = tables.landed_pages(spark, folder).join(urls.select("url"), "url", "left_semi")
+    return _stage(landed, materialize)
+
+
+def _stage(landed: DataFrame, materialize: bool) -> DataFrame:
+    pages = staged_rows(current_rows(landed))
     if materialize:
         from partsyard.session import materialize as write_once
 

@@ -11,8 +11,11 @@ the individual jobs:
 * records whose pages break extraction (dead letters);
 * record metrics, run totals and the listings themselves.
 
-The staged page table is written once to the shared checkpoint folder (it
-feeds applications, page runs and listing rows).  Every other step is a join or aggregation keyed on
+Only the pages the run needs are parsed, in two steps: the base page of
+every record (for its applications), then the pages of every target, chosen
+on URLs before the parse.  Each step's staged pages are written once to the
+shared checkpoint folder (they feed applications, page runs and listing
+rows).  Every other step is a join or aggregation keyed on
 a URL, a target or a record, so each shuffle is bounded by the size of one
 key's group: a page has a bounded number of applications and rows, and a
 target at most 1000 pages.
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 from partsyard.functions import rules as R
 from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.listings import listings_of_pages
-from partsyard.plans.pages import applications_from, error_reason, listing_count_expr, staged_pages, strict_only
+from partsyard.plans.pages import applications_from, error_reason, listing_count_expr, staged_pages_of, strict_only
 from partsyard.plans.targets import listing_records
+from partsyard.sources import tables
 
 MAX_PAGES = 1000
 
@@ -88,9 +92,27 @@ class ListingRun:
     def records(self) -> DataFrame:
         return listing_records(self.spark, self.folder)
 
+    @cached_property
+    def base_pages(self) -> DataFrame:
+        """Staged current page of every record URL (their application facets)."""
+        urls = self.records.select("url")
+        return staged_pages_of(self.spark, self.folder, urls, materialize=True)
+
     @cached_property
     def pages(self) -> DataFrame:
-        return staged_pages(self.spark, self.folder, materialize=True)
+        """Staged pages the run reads: record base pages plus every target's pages.
+
+        Which pages a target owns is decided on URLs alone (page 1 is the
+        target URL, page n its base URL plus a page suffix), so pages of
+        unselected records and unmatched applications are never parsed.
+        """
+        landed = tables.landed_pages(self.spark, self.folder, with_html=False).select("url").distinct()
+        t = self.targets.select("target_url").distinct()
+        by_base = landed.join(t, R.base_url_of(landed["url"]) == t["target_url"], "left_semi")
+        exact = landed.join(t, landed["url"] == t["target_url"], "left_semi")
+        need = by_base.unionByName(exact).distinct().join(self.base_pages.select("url"), "url", "left_anti")
+        rest = staged_pages_of(self.spark, self.folder, need, materialize=True)
+        return self.base_pages.unionByName(rest)
 
     @cached_property
     def page_info(self) -> DataFrame:
@@ -110,7 +132,7 @@ class ListingRun:
 
     @cached_property
     def lenient_apps(self) -> DataFrame:
-        return applications_from(self.pages)
+        return applications_from(self.base_pages)
 
     @cached_property
     def strict_apps(self) -> DataFrame:
