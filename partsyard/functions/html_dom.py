@@ -177,54 +177,76 @@ _ATTR_ONE = re.compile(r"""([^\s/>"'=<]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+
 _RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_TAGS}
 
 
-def _fast_attrs(text: str) -> list:
-    out = []
-    for m in _ATTR_ONE.finditer(text):
-        name, value = m.group(1).lower(), m.group(2)
-        if value is not None:
-            if value[:1] in ("'", '"'):
+def _fast_attrs(text: str) -> dict:
+    """Attributes of a start tag; a repeated name keeps its last value."""
+    out = {}
+    for name, value in _ATTR_ONE.findall(text):
+        if value:
+            if value[0] in "'\"":
                 value = value[1:-1]
             value = unescape(value)
-        out.append((name, value))
+        out[name.lower()] = value
     return out
 
 
 def _fast_parse(html: str) -> El | None:
     builder = _TreeBuilder()
+    index = builder.index
+    elements = index.elements
+    by_tag = index.by_tag
+    by_class = index.by_class
+    stack = builder.stack
+    handle_data = builder.handle_data
+    match = _TOKEN.match
+    find = html.find
     pos = 0
     n = len(html)
-    token = _TOKEN
     while pos < n:
-        lt = html.find("<", pos)
+        lt = find("<", pos)
         if lt < 0:
-            builder.handle_data(unescape(html[pos:]))
+            handle_data(unescape(html[pos:]))
             break
         if lt > pos:
-            builder.handle_data(unescape(html[pos:lt]))
-        m = token.match(html, lt)
+            handle_data(unescape(html[pos:lt]))
+        m = match(html, lt)
         if m is None:
             return None
-        if m.group(1) is not None:
-            builder.handle_comment(m.group(1))
-        elif m.group(3) is not None:
-            name = m.group(3).lower()
-            if m.group(2):
-                builder.handle_endtag(name)
-            else:
-                attrs = _fast_attrs(m.group(4)) if m.group(4) else []
-                if m.group(5):
-                    builder.handle_startendtag(name, attrs)
-                else:
-                    builder.handle_starttag(name, attrs)
-                    if name in RAW_TEXT_TAGS:
-                        end = _RAW_END[name].search(html, m.end())
-                        if end is None:
-                            return None
-                        if end.start() > m.end():
-                            builder.handle_data(html[m.end():end.start()])
-                        pos = end.start()
-                        continue
+        comment, closing, name, attr_text, self_closing = m.groups()
         pos = m.end()
+        if comment is not None:
+            builder.handle_comment(comment)
+            continue
+        if name is None:
+            continue
+        name = name.lower()
+        if closing:
+            builder.handle_endtag(name)
+            continue
+        parent = stack[-1]
+        el = El(name, _fast_attrs(attr_text) if attr_text else {}, parent, len(elements), index)
+        elements.append(el)
+        tagged = by_tag.get(name)
+        if tagged is None:
+            by_tag[name] = [el]
+        else:
+            tagged.append(el)
+        for c in el.classes:
+            classed = by_class.get(c)
+            if classed is None:
+                by_class[c] = [el]
+            else:
+                classed.append(el)
+        parent.children.append(el)
+        if self_closing or name in VOID_TAGS:
+            continue
+        stack.append(el)
+        if name in RAW_TEXT_TAGS:
+            end = _RAW_END[name].search(html, pos)
+            if end is None:
+                return None
+            if end.start() > pos:
+                handle_data(html[pos:end.start()])
+            pos = end.start()
     return builder.finish()
 
 
