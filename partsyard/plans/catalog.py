@@ -8,10 +8,11 @@ keeps the listed order where a job needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.functions.rules import catalog_url, has_text, named_struct
+from partsyard.session import materialize
 from partsyard.sources import tables
 
 DEFAULT_SITE = "https://parts.example.test"
@@ -207,19 +208,26 @@ def catalog_links_capped(
     """Test-size expansion that stops once ``max_links`` real links are collected.
 
     Rows follow the dropdown walk: years in listed order, makes within a
-    year in listed order, models in listed order, then part order.  Only the
-    ``max_links`` first real links are located (a distributed top-k), and
-    every row up to the last of them is kept, placeholders included.
+    year in listed order, models in listed order, then part order.  A row is
+    kept while fewer than ``max_links`` real links precede it, placeholders
+    included.
+
+    The count of real links before each row is a distributed prefix sum:
+    rows are range-partitioned on the walk order and written once, the
+    driver receives one real-link count per partition (not the rows), and a
+    running sum inside each range partition adds that partition's offset.
+    A hot make is split across range partitions like any other key range.
     """
     if max_links <= 0:
         raise ValueError("max_links must be positive")
     opts = options_in_order(spark, folder).filter(year_int("year") >= 2010)
     pos = F.struct("opt_file", "opt_row")
-    opts = opts.select(
-        "*",
-        F.min(pos).over(_w("year")).alias("year_first"),
-        F.min(pos).over(_w("year", "make")).alias("make_first"),
-    )
+    # First listed position of each year and each (year, make): grouped
+    # minimums with map-side partial steps, so a hot make never lands in
+    # one task, joined back on their (small) keys.
+    year_first = opts.groupBy("year").agg(F.min(pos).alias("year_first"))
+    make_first = opts.groupBy("year", "make").agg(F.min(pos).alias("make_first"))
+    opts = opts.join(year_first, "year").join(make_first, ["year", "make"])
     links = expand_options(opts, site, run_ts).join(
         opts.select("opt_file", "opt_row", "year_first", "make_first"), ["opt_file", "opt_row"]
     )
@@ -232,27 +240,24 @@ def catalog_links_capped(
         F.col("opt_row").alias("k6"),
         F.col("part_pos").alias("k7"),
     ]
-    links = links.select(*LINK_COLUMNS, *order)
     keys = [f"k{i}" for i in range(1, 8)]
-    real_first = links.filter(has_text(F.col("url"))).select(*keys).orderBy(*keys).limit(max_links).collect()
-    if len(real_first) < max_links:
-        return links.select(*LINK_COLUMNS)
-    nth = real_first[-1]
-    return links.filter(_lex_le(keys, [nth[k] for k in keys])).select(*LINK_COLUMNS)
-
-
-def _lex_le(cols, values):
-    """Lexicographic (cols) <= (values) as one predicate."""
-    expr = F.col(cols[-1]) <= F.lit(values[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(values[:-1])):
-        expr = (F.col(c) < F.lit(v)) | ((F.col(c) == F.lit(v)) & expr)
-    return expr
-
-
-def _w(*cols):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*cols)
+    links = links.select(*LINK_COLUMNS, *order, has_text(F.col("url")).cast("long").alias("real"))
+    ranged = materialize(
+        links.repartitionByRange(*keys).withColumn("pid", F.spark_partition_id()), "capped-links"
+    )
+    counts = sorted((r["pid"], r["n"]) for r in ranged.groupBy("pid").agg(F.sum("real").alias("n")).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    if total < max_links:
+        return ranged.select(*LINK_COLUMNS)
+    offset_df = spark.createDataFrame(offsets, "pid int, offset long")
+    before = Window.partitionBy("pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.col("offset") + F.coalesce(F.sum("real").over(before), F.lit(0))
+    # One offset per range partition: bounded by the partition count.
+    kept = ranged.join(F.broadcast(offset_df), "pid").withColumn("prior", prior).filter(F.col("prior") < F.lit(max_links))
+    return kept.select(*LINK_COLUMNS)
 
 
 # ---------------------------------------------------------------- counts
