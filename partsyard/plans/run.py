@@ -33,6 +33,7 @@ from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.listings import listings_of_pages
 from partsyard.plans.pages import applications_from, error_reason, listing_count_expr, staged_pages_of, strict_only
 from partsyard.plans.targets import listing_records
+from partsyard.session import materialize
 from partsyard.sources import tables
 
 MAX_PAGES = 1000
@@ -90,7 +91,8 @@ class ListingRun:
 
     @cached_property
     def records(self) -> DataFrame:
-        return listing_records(self.spark, self.folder)
+        """Selected records, written once: most steps of the run join them."""
+        return materialize(listing_records(self.spark, self.folder), "listing-records")
 
     @cached_property
     def base_pages(self) -> DataFrame:
@@ -201,7 +203,13 @@ class ListingRun:
 
     @cached_property
     def targets(self) -> DataFrame:
-        """Scrape targets: one per matched application, or the record URL itself."""
+        """Scrape targets: one per matched application, or the record URL itself.
+
+        Written once: they choose the pages to parse and key the page runs.
+        """
+        return materialize(self._targets(), "scrape-targets")
+
+    def _targets(self) -> DataFrame:
         matched = self.application_match.select(
             "line_no",
             "record_key",
