@@ -56,3 +56,9 @@ def test_stream_link_targets_equal_batch(spark, odd):
 
 def test_stream_pages_hourly_equal_batch(spark, sf001):
     assert_same_bag(streaming.stream_pages_hourly(spark, sf001), sf001, reference_sql("pages_hourly"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_fetch_failures_equal_batch(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_bag(streaming.stream_fetch_failures(spark, folder), folder, reference_sql("fetch_failure_windows"))
