@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from partsyard.plans import cache, catalog, fetches, pages, targets
+from partsyard.plans import cache, catalog, fetches, listing_jobs, pages, targets
 from partsyard.plans.reference_sql import reference_sql
 from partsyard.streaming import jobs as streaming
 
@@ -30,6 +30,7 @@ CASES = [
     ("fetch_page_reconcile", fetches.fetch_page_reconcile),
     ("record_cache_pending", cache.record_cache_pending),
     ("stale_cache_records", cache.stale_cache_records),
+    ("missing_base_pages", listing_jobs.missing_base_pages),
 ]
 
 
