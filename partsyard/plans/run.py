@@ -108,11 +108,12 @@ class ListingRun:
         target URL, page n its base URL plus a page suffix), so pages of
         unselected records and unmatched applications are never parsed.
         """
-        landed = tables.landed_pages(self.spark, self.folder, with_html=False).select("url").distinct()
-        t = self.targets.select("target_url").distinct()
+        # Semi joins ignore duplicates, so neither side needs de-duplicating.
+        landed = tables.landed_pages(self.spark, self.folder, with_html=False).select("url")
+        t = self.targets.select("target_url")
         by_base = landed.join(t, R.base_url_of(landed["url"]) == t["target_url"], "left_semi")
         exact = landed.join(t, landed["url"] == t["target_url"], "left_semi")
-        need = by_base.unionByName(exact).distinct().join(self.base_pages.select("url"), "url", "left_anti")
+        need = by_base.unionByName(exact).join(self.base_pages.select("url"), "url", "left_anti")
         rest = staged_pages_of(self.spark, self.folder, need, materialize=True)
         return self.base_pages.unionByName(rest)
 
