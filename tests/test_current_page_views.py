@@ -82,3 +82,25 @@ def test_interchange_label(spark, staged):
         want[(url, None if label is None else TRAILING_COUNT.sub("", label))] += 1
     got = Counter((r["url"], r["interchange"]) for r in pages.interchange_label(spark, folder).collect())
     assert got == want
+
+
+DISTANCE = re.compile(r"\(([0-9]+)\s*mi\.\)")
+
+
+def test_yard_distances(spark, staged):
+    folder, pages_by_url = staged
+    want = Counter()
+    for url, (_, st) in pages_by_url.items():
+        if st is None:
+            continue
+        last: dict = {}
+        for y in st["yards"]:
+            m = DISTANCE.search(y["text"] or "")
+            href = y["href"]
+            if m is None or href is None or "yard=" not in href:
+                continue
+            last[href.split("yard=")[1].upper()] = m.group(1)
+        for yard_id, dist in last.items():
+            want[(url, yard_id, dist)] += 1
+    got = Counter((r["url"], r["yard_id"], r["distance_miles"]) for r in pages.yard_distances(spark, folder).collect())
+    assert got == want
