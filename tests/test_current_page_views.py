@@ -104,3 +104,23 @@ def test_yard_distances(spark, staged):
             want[(url, yard_id, dist)] += 1
     got = Counter((r["url"], r["yard_id"], r["distance_miles"]) for r in pages.yard_distances(spark, folder).collect())
     assert got == want
+
+
+def test_page_extract_errors(spark, staged):
+    folder, pages_by_url = staged
+    want = Counter()
+    for url, (_, st) in pages_by_url.items():
+        if st is None:
+            continue
+        old = st["layout"] == "old"
+        new = st["layout"] == "new"
+        if old and any(f["has_anchor"] and f["link_href"] is None for f in st["forms"]):
+            want[(url, "anchor_without_href")] += 1
+        elif (old and any(f["has_img"] and f["img_src"] is None for f in st["forms"])) or (
+            new and any(t["has_img"] and t["img_src"] is None for t in st["trows"])
+        ):
+            want[(url, "img_without_src")] += 1
+        elif any(DISTANCE.search(y["text"] or "") and y["has_link"] and y["href"] is None for y in st["yards"]):
+            want[(url, "yard_link_without_href")] += 1
+    got = Counter((r["url"], r["reason"]) for r in pages.page_extract_errors(spark, folder).collect())
+    assert got == want
