@@ -124,3 +124,28 @@ def test_page_extract_errors(spark, staged):
             want[(url, "yard_link_without_href")] += 1
     got = Counter((r["url"], r["reason"]) for r in pages.page_extract_errors(spark, folder).collect())
     assert got == want
+
+
+def test_page_prefix_and_next_pages(spark, staged):
+    from partsyard.plans import listing_jobs
+
+    folder, pages_by_url = staged
+    prefix, frontier = Counter(), Counter()
+    for t in listing_jobs.scrape_targets(spark, folder).collect():
+        base = t["target_url"]
+        n = 1
+        while n <= 1000:
+            url = base if n == 1 else f"{base}&currentpage={n}"
+            html, st = pages_by_url.get(url, (None, None))
+            if st is None:
+                frontier[(t["line_no"], t["app_pos"], base, n, url, "not_landed" if url not in pages_by_url else "empty_html")] += 1
+                break
+            count = len(st["forms"]) if st["layout"] == "old" else len(st["trows"]) if st["layout"] == "new" else 0
+            if count == 0:
+                break
+            prefix[(t["line_no"], t["app_pos"], base, n, url, count, len(html.encode("utf-8")))] += 1
+            n += 1
+    cols = ["line_no", "app_pos", "target_url", "page_no", "page_url", "n_listings", "bytes"]
+    assert Counter(tuple(r[c] for c in cols) for r in listing_jobs.page_prefix(spark, folder).collect()) == prefix
+    cols = ["line_no", "app_pos", "target_url", "page_no", "next_url", "reason"]
+    assert Counter(tuple(r[c] for c in cols) for r in listing_jobs.next_pages_to_fetch(spark, folder).collect()) == frontier
