@@ -96,3 +96,51 @@ def test_sample_pages_for_review(spark, folder):
         assert per[key] == min(k, len(urls))
     for d, lay, u in first:
         assert u in strata[(d, lay)]
+
+
+def test_application_coverage(spark, folder):
+    from partsyard.plans import targets
+
+    records = targets.listing_records(spark, folder).collect()
+    lenient = Counter(r["page_url"] for r in pages.page_applications_lenient(spark, folder).collect())
+    strict = Counter(r["page_url"] for r in pages.page_applications_strict(spark, folder).collect())
+    matched = Counter(r["line_no"] for r in listing_jobs.application_match(spark, folder).collect())
+    norm = {r["line_no"]: r["norm_text"] for r in listing_jobs.application_match(spark, folder).collect()}
+    n_targets = Counter(r["line_no"] for r in listing_jobs.scrape_targets(spark, folder).collect())
+    got = {r["line_no"]: r for r in listing_jobs.application_coverage(spark, folder).collect()}
+    assert set(got) == {r["line_no"] for r in records}
+    for r in records:
+        g = got[r["line_no"]]
+        assert g["record_key"] == r["record_key"]
+        assert (g["lenient"], g["strict"], g["matched"], g["targets"]) == (
+            lenient[r["url"]], strict[r["url"]], matched[r["line_no"]], n_targets[r["line_no"]]
+        )
+        if r["line_no"] in norm:
+            assert g["norm_description"] == norm[r["line_no"]]
+
+
+def test_record_outcomes(spark, folder):
+    from partsyard.plans import targets
+
+    failed = {r["line_no"] for r in listing_jobs.listings_failed_records(spark, folder).collect()}
+    unmatched = {r["line_no"] for r in listing_jobs.application_unmatched(spark, folder).collect()}
+    pages_scraped = {r["line_no"]: r["pages_scraped"] for r in listing_jobs.record_metrics(spark, folder).collect()}
+    matched = {r["line_no"] for r in listing_jobs.application_match(spark, folder).collect()}
+    listings = Counter(r["line_no"] for r in listing_jobs.listings_full(spark, folder).select("line_no").collect())
+    records, counts = Counter(), Counter()
+    for r in targets.listing_records(spark, folder).collect():
+        n = r["line_no"]
+        if n in failed:
+            outcome = "failed"
+        elif n in unmatched:
+            outcome = "unmatched"
+        elif pages_scraped.get(n, 0) == 0:
+            outcome = "no_pages"
+        elif n in matched:
+            outcome = "matched"
+        else:
+            outcome = "fallback"
+        records[(r["make"], outcome)] += 1
+        counts[(r["make"], outcome)] += listings[n]
+    got = {(r["make"], r["outcome"]): (r["records"], r["listings"]) for r in listing_jobs.record_outcomes(spark, folder).collect()}
+    assert got == {k: (records[k], counts[k]) for k in records}
