@@ -149,3 +149,20 @@ def test_page_prefix_and_next_pages(spark, staged):
     assert Counter(tuple(r[c] for c in cols) for r in listing_jobs.page_prefix(spark, folder).collect()) == prefix
     cols = ["line_no", "app_pos", "target_url", "page_no", "next_url", "reason"]
     assert Counter(tuple(r[c] for c in cols) for r in listing_jobs.next_pages_to_fetch(spark, folder).collect()) == frontier
+
+
+def test_listings_reduced(spark, staged):
+    from partsyard.plans import listings
+
+    folder, pages_by_url = staged
+    want = Counter()
+    for url, (_, st) in pages_by_url.items():
+        if st is None:
+            continue
+        for i, t in enumerate(st["trows"], start=1):
+            price = None if t["price_any_text"] is None else t["price_any_text"].replace("$", "")
+            vins = [tok for tok in t["tokens"] if tok.startswith("Vin:")]
+            vin = vins[-1][len("Vin:"):].strip() if vins else None
+            want[(url, i, t["link_text"], t["link_href"], price, t["mileage"], t["grade"], vin, t["img_src"])] += 1
+    cols = ["page_url", "row_no", "part_name", "detail_url", "price", "mileage", "grade", "vin", "thumbnail"]
+    assert Counter(tuple(r[c] for c in cols) for r in listings.listings_reduced(spark, folder).collect()) == want

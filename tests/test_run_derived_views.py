@@ -144,3 +144,20 @@ def test_record_outcomes(spark, folder):
         counts[(r["make"], outcome)] += listings[n]
     got = {(r["make"], r["outcome"]): (r["records"], r["listings"]) for r in listing_jobs.record_outcomes(spark, folder).collect()}
     assert got == {k: (records[k], counts[k]) for k in records}
+
+
+def test_cache_metrics_drift(spark, folder):
+    stored = pq.read_table(f"{folder}/record_results.parquet").to_pylist()
+    latest: dict = {}
+    for s in stored:
+        cur = latest.get(s["record_key"])
+        if cur is None or (s["finished_at"], s["url"]) > (cur["finished_at"], cur["url"]):
+            latest[s["record_key"]] = s
+    want = Counter()
+    for m in listing_jobs.record_metrics(spark, folder).collect():
+        s = latest.get(m["record_key"])
+        if s is not None:
+            want[(m["line_no"], m["record_key"], s["pages_scraped"], m["pages_scraped"],
+                  m["pages_scraped"] - s["pages_scraped"], s["total_bytes"], m["total_bytes"])] += 1
+    cols = ["line_no", "record_key", "stored_pages", "current_pages", "page_delta", "stored_bytes", "current_bytes"]
+    assert Counter(tuple(r[c] for c in cols) for r in cache.cache_metrics_drift(spark, folder).collect()) == want
