@@ -161,3 +161,18 @@ def test_cache_metrics_drift(spark, folder):
                   m["pages_scraped"] - s["pages_scraped"], s["total_bytes"], m["total_bytes"])] += 1
     cols = ["line_no", "record_key", "stored_pages", "current_pages", "page_delta", "stored_bytes", "current_bytes"]
     assert Counter(tuple(r[c] for c in cols) for r in cache.cache_metrics_drift(spark, folder).collect()) == want
+
+
+def test_stream_listings_upsert_equals_batch(spark, folder):
+    from pyspark.sql import functions as F
+
+    from partsyard.plans import listings
+    from partsyard.streaming import jobs as streaming
+
+    core = listings.listing_core(spark, folder)
+    times = pages.page_index(spark, folder).select(F.col("url").alias("page_url"), F.col("last_fetched_at").alias("fetched_at"))
+    batch = core.join(times, "page_url")
+    cols = ["page_url", "row_no", "fetched_at", "layout", "part_name", "detail_url", "price", "mileage", "grade", "condition_description"]
+    want = Counter(tuple(r[c] for c in cols) for r in batch.select(*cols).collect())
+    got = Counter(tuple(r[c] for c in cols) for r in streaming.stream_listings_upsert(spark, folder).collect())
+    assert got == want
