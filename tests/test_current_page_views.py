@@ -166,3 +166,23 @@ def test_listings_reduced(spark, staged):
             want[(url, i, t["link_text"], t["link_href"], price, t["mileage"], t["grade"], vin, t["img_src"])] += 1
     cols = ["page_url", "row_no", "part_name", "detail_url", "price", "mileage", "grade", "vin", "thumbnail"]
     assert Counter(tuple(r[c] for c in cols) for r in listings.listings_reduced(spark, folder).collect()) == want
+
+
+def test_interchange_probe(spark, staged, tmp_path):
+    from partsyard.plans import listings
+
+    folder, pages_by_url = staged
+    with_apps = sorted(u for u, (_, st) in pages_by_url.items() if st and st["apps"])[0]
+    with_rows = sorted(u for u, (_, st) in pages_by_url.items() if st and st["trows"])[0]
+    for i, url in enumerate((with_apps, with_rows)):
+        st = pages_by_url[url][1]
+        apps_out, parts_out = str(tmp_path / f"apps{i}"), str(tmp_path / f"parts{i}")
+        got = {
+            r["kind"]: r["n"]
+            for r in listings.interchange_probe(spark, folder, probe_url=url, applications_out=apps_out, parts_out=parts_out).collect()
+        }
+        assert got == {"applications": len(st["apps"]), "parts": len(st["trows"])}
+        assert spark.read.json(apps_out).count() == len(st["apps"])
+        assert spark.read.json(parts_out).count() == len(st["trows"])
+    with pytest.raises(Exception):
+        listings.interchange_probe(spark, folder, probe_url="https://parts.example.test/never-landed").collect()
