@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,34 +39,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach and
-    is used as is.  Only when it is unset (local runs and tests) a fresh
-    folder is created and registered.
+    is used as is; a cluster session without it is an error, because each
+    executor would write to its own disk.  Only a local session gets a
+    fresh temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="partsyard-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="partsyard-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
+# Intermediate folders written by this process and not yet removed.
+_written: set[str] = set()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "out")
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _written.add(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -75,7 +71,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Cuts lineage like a reliable checkpoint, but computes the input only once
     and keeps column pruning and filter pushdown for later readers.
     """
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
+    path = scratch_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_intermediates(spark: SparkSession, *frames: DataFrame) -> int:
+    """Remove intermediate folders this process wrote; returns how many.
+
+    With ``frames``, only the folders behind those materialized frames go;
+    without, all of them.  Call it once the results that read them have been
+    written: results are lazy and read their intermediates when they run.
+    """
+    if frames:
+        files = [f for df in frames for f in df.inputFiles()[:1]]
+        doomed = {p for p in _written if any(f"/{p.rsplit('/', 1)[1]}/" in f for f in files)}
+    else:
+        doomed = set(_written)
+    for path in doomed:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _written.discard(path)
+    return len(doomed)
