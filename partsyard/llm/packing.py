@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partsyard.llm.words import text_slices
 from partsyard.session import materialize
 from partsyard.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-# Words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a Python worker remembers; later ones are encoded whenever they come up.
+REMEMBERED_WORDS = 500_000
 
 _PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, task int, nth long"
 
@@ -36,6 +39,38 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class WordEncoder:
+    """Token ids of texts, word by word, with the ids of known words remembered."""
+
+    def __init__(self, model: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        known = self.known
+        split = [(text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        new = list(set().union(*(set(words).difference(known) for words in split)))
+        keep = len(known) < REMEMBERED_WORDS
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        for words in split:
+            yield b"".join(map(known.__getitem__, words))
+        if not keep:
+            for word in new:
+                del known[word]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of this Python process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(model)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, max_length: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN
 ) -> DataFrame:
@@ -48,46 +83,29 @@ def token_pieces(
     pieces of one length within a task, for :func:`pack`: they are only fixed
     once the result is written, so write it before use.
 
-    The tokenizer must treat spaces and line breaks as boundaries that leave
-    no ids, as word-end vocabularies do: words are encoded once and remembered.
+    The tokenizer must ignore case and treat spaces and line breaks as
+    boundaries that leave no ids, as lower-case word-end vocabularies do.
     """
     with open(tokenizer, encoding="utf-8") as f:
         model = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(model)
-        encoder.encode_special_tokens = True
+        encoder = word_encoder(model)
         end = np.uint32(end_token).tobytes()
         task = TaskContext.get().partitionId()
         placed = np.zeros(max_length + 1, dtype=np.int64)
-        known: dict[str, bytes] = {}
         width = 4 * max_length
         for batch in batches:
-            rows: list[tuple] = []
-            held = 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = [w for w in dict.fromkeys(words) if w not in known]
-                if new:
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                        new = list(dict.fromkeys(words))
-                    for word, found in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, dtype="<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
-                for at in range(0, len(ids), width):
-                    piece = ids[at : at + width]
-                    length = len(piece) // 4
-                    rows.append((doc_id, at // 4, length, len(ids) // 4, piece, task, int(placed[length])))
-                    placed[length] += 1
-                held += len(ids)
-                if held > 8 << 20:
-                    yield _batch(rows)
-                    rows, held = [], 0
-            if rows:
+            for first, last, _, _ in text_slices(batch["text"]):
+                rows: list[tuple] = []
+                texts = batch["text"][first:last].to_pylist()
+                for doc_id, ids in zip(batch["doc_id"][first:last].to_pylist(), encoder.encode(texts)):
+                    ids += end
+                    for at in range(0, len(ids), width):
+                        piece = ids[at : at + width]
+                        length = len(piece) // 4
+                        rows.append((doc_id, at // 4, length, len(ids) // 4, piece, task, int(placed[length])))
+                        placed[length] += 1
                 yield _batch(rows)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, _PIECES)
