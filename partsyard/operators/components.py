@@ -1,12 +1,11 @@
-"""Connected components of a node-item graph, by iterated min-label propagation.
-
-Two nodes are linked when they share an item.  Instead of materialising
-node pairs (quadratic in a popular item), the graph stays bipartite: each
-round every item takes the smallest label of its nodes, then every node the
-smallest label of its items.  Labels only decrease and settle after a
-number of rounds bounded by the component diameter.  Each round is two
-aggregations with map-side partial steps; lineage is cut every round with a
-reliable ``checkpoint()`` so long chains survive executor loss.
+"""Connected components of large graphs, by alternating star steps.
+
+Each round first links every node's larger neighbours to its smallest one
+(large star), then every node and its smaller neighbours to the smallest of
+them (small star).  Chains halve in length each round, so the number of rounds
+grows with the logarithm of a component's size and not with its diameter.
+Minima are aggregated before they are joined back, so a node with very many
+neighbours meets them in no single task.
 """
 
 from __future__ import annotations
@@ -14,36 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsyard.session import materialize, release_intermediates
+
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node_col: str = "node",
-    item_col: str = "item",
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Smallest node id of each node's component, as column ``component``.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node in ``edges`` (columns ``a, b``, undirected).
 
-    ``nodes`` holds distinct node ids (comparable values); ``edges`` holds
-    distinct (node, item) pairs.  Returns (node, component).
+    ``component`` is the smallest node reachable.  Loops, repeated edges and
+    edges with a null end are ignored; a node with no other edge is left out.
     """
-    from partsyard.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label"))
-    pairs = edges.select(F.col(node_col).alias("node"), F.col(item_col).alias("item")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        item_label = pairs.join(labels, "node").groupBy("item").agg(F.min("label").alias("item_label"))
-        via_items = pairs.join(item_label, "item").groupBy("node").agg(F.min("item_label").alias("best"))
-        nxt = labels.join(via_items, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        moved = nxt.filter(F.col("changed")).limit(1).count()
-        labels = nxt.drop("changed")
-        if not moved:
+
+    def towards_smaller(df: DataFrame) -> DataFrame:
+        return df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    edges = materialize(towards_smaller(edges), "component-edges")
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = materialize(towards_smaller(large), "component-edges")
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        small = materialize(towards_smaller(small), "component-edges")
+        now = small.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        release_intermediates(edges.sparkSession, edges, large)
+        edges = small
+        if now == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("node").alias(node_col), F.col("label").alias("component"))
+        state = now
+    # every node now has one edge, to its component's smallest node
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node", item_col: str = "item") -> DataFrame:
+    """Components of nodes that share items: the smallest node id of each node's component, as ``component``.
+
+    ``nodes`` holds distinct node ids; ``edges`` holds (node, item) pairs.  An
+    item links its nodes to the smallest of them, never all pairs.
+    """
+    pairs = edges.select(F.col(node_col).alias("node"), F.col(item_col).alias("item"))
+    lowest = pairs.groupBy("item").agg(F.min("node").alias("low"))
+    labels = component_labels(pairs.join(lowest, "item").select(F.col("node").alias("a"), F.col("low").alias("b")))
+    own = nodes.select(F.col(node_col).alias("node"))
+    return own.join(labels, "node", "left").select(
+        F.col("node").alias(node_col), F.coalesce("component", "node").alias("component")
+    )
