@@ -106,7 +106,10 @@ def near_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
                 columns = [*(batch[c][row:end] for c in ("doc_id", "cluster", "blocks", "block")), packed.cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "cluster", "blocks", "block", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, F.col("doc_id") == F.col("id"))
+    # The candidates grow with the corpus, so they are never broadcast to the texts.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        placed.hint("merge"), F.col("doc_id") == F.col("id")
+    )
     shingled = texts.select("doc_id", "cluster", "blocks", "block", "text").mapInArrow(
         sets, "doc_id long, cluster long, blocks int, block int, shingles binary"
     )
