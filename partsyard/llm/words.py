@@ -52,14 +52,24 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Hashes of the byte ranges ``data[starts[i]:ends[i]]``; equal bytes have equal hashes."""
-    n = len(data)
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[starts[i]:ends[i]]``; equal runs have equal hashes."""
+    n = len(values)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_KEYS[_LOWER[data] if lower else data] * powers(_BASE, n), out=total[1:])
+    np.cumsum(values * powers(_BASE, n), out=total[1:])
     return mix((total[ends] - total[starts]) * powers(_INVERSE, n + 1)[starts])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of byte ranges, with A-Z folded if ``lower``."""
+    return span_hashes(byte_values(data, lower), starts, ends)
+
+
+def byte_values(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A fixed random number for each byte, for the hashes of this module."""
+    return _BYTE_KEYS[_LOWER[data] if lower else data]
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of slices of a string array; null texts are empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
