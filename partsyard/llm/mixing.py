@@ -140,6 +140,28 @@ def keyed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: once per pass, and the drawn ones once more.
+
+    A document at the edge of its source's budget is cut after the last word
+    taken.  Columns are those of ``docs``; ``n_chars``, if there, follows the text.
+    """
+    plan = mix_plan(materialize(keyed_documents(docs, seed), "mix-keys"))
+    text = F.col("text")
+    rows = docs.select(
+        F.struct("*").alias("row"), "source", word_count(text).alias("size"), draw_key([F.col("doc_id"), text], quality(text), seed).alias("key")
+    )
+    rest = F.col("taken") - F.col("passes") * F.col("size")
+    whole = F.array_repeat(F.lit(None).cast("long"), F.col("passes").cast("int"))
+    once = F.when(rest == F.col("size"), F.array(F.lit(None).cast("long"))).when(rest > 0, F.array(rest))
+    copies = F.when(F.col("size") > 0, F.concat(whole, F.coalesce(once, F.array().cast("array<bigint>")))).otherwise(F.array().cast("array<bigint>"))
+    taken = with_taken(rows, plan).select("row", F.explode(copies).alias("words"))
+    begun = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(_WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
+    new_text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(begun)
+    changed = {"text": new_text, "n_chars": F.length(new_text).cast("long")}
+    return taken.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, repeats counted, with its source's size and target."""
     keyed = materialize(keyed_documents(read_table(spark, folder, "documents")), "mix-keys")

@@ -153,6 +153,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group; repeated rows of it count as one document.
+
+    Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs)
+    rows = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+    fate = materialize(rows.where("n > 1 or not kept").select(F.col("doc_id").alias("fate_id"), "kept"), "duplicate-ids")
+    marked = docs.join(fate.hint("merge"), F.col("doc_id") == F.col("fate_id"), "left").drop("fate_id")
+    once = marked.where("kept").drop("kept").dropDuplicates(["doc_id"])
+    return marked.where("kept is null").drop("kept").unionByName(once)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
