@@ -21,7 +21,9 @@ from partsyard.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are long enough and do not repeat themselves."""
-    return text_measures(docs, carry=tuple(docs.columns)).where("kept").select("row.*")
+    others = tuple(c for c in docs.columns if c != "text")
+    kept = text_measures(docs, carry=others).where("kept")
+    return kept.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

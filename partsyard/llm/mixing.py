@@ -30,13 +30,15 @@ _WORD = r"[^ \t-\r]+"
 
 def word_count(text: Column) -> Column:
     """Number of runs without ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    begun = F.regexp_replace(text, r"^[ \t-\r]+", "")
+    # every word and the space after it become one character
+    return F.coalesce(F.length(F.regexp_replace(begun, r"[^ \t-\r]+[ \t-\r]*", "x")), F.lit(0)).cast("long")
 
 
 def quality(text: Column) -> Column:
     """A weight from 0.1 to 1: the share of letters and spaces in a text, squared so that junk counts little."""
-    odd = F.coalesce(F.regexp_count(text, F.lit(r"[^\p{L} \n.,]")), F.lit(0))
-    return F.greatest(F.lit(0.1), F.pow(1 - odd / F.greatest(F.length(text), F.lit(1)), F.lit(2.0)))
+    plain = F.length(F.regexp_replace(text, r"[^\p{L} \n.,]+", "")) / F.greatest(F.length(text), F.lit(1))
+    return F.greatest(F.lit(0.1), F.pow(F.coalesce(plain, F.lit(1.0)), F.lit(2.0)))
 
 
 def draw_key(identity: Sequence[Column], weight: Column, seed: int) -> Column:

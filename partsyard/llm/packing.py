@@ -29,7 +29,7 @@ from partsyard.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 # Words whose ids a Python worker remembers; later ones are encoded whenever they come up.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 350_000
 
 _PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, task int, nth long"
 

@@ -131,20 +131,25 @@ def text_measures(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Counts and repeats of every text: one row per row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; a null or empty text has zero
-    everywhere.  ``carry`` names columns of ``docs`` to pass through.
-    Adds the verdicts ``base_failed`` and ``kept``.
+    everywhere.  ``carry`` names other columns of ``docs`` to pass through, in
+    a struct ``row``; with any, ``text`` passes too.  Adds the verdicts
+    ``base_failed`` and ``kept``.
     """
-    passed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*carry).alias("row") if carry else F.lit(None).cast("int").alias("row"))
+    row = F.struct(*carry) if carry else F.lit(None).cast("int")
+    passed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
     kind = passed.schema["row"].dataType.simpleString()
+    names = [*_FIELDS, "row", "text"] if carry else list(_FIELDS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"]):
-                out = _measure(batch["doc_id"][row:end], data, offsets)
-                yield pa.RecordBatch.from_arrays([*out.columns, batch["row"][row:end]], [*_FIELDS, "row"])
-
-    fields = ", ".join(f"{name} long" for name in _FIELDS)
-    measured = passed.mapInArrow(measure, f"{fields}, row {kind}")
+            for start, end, data, offsets in text_slices(batch["text"]):
+                out = _measure(batch["doc_id"][start:end], data, offsets).columns
+                if carry:
+                    out = [*out, batch["row"][start:end], batch["text"][start:end]]
+                yield pa.RecordBatch.from_arrays(out, names)
+
+    fields = ", ".join(f"{name} long" for name in _FIELDS) + (f", row {kind}, text string" if carry else "")
+    measured = passed.mapInArrow(measure, fields)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_WINDOW_PERCENT * F.col("n_words"))
     repetitive = (F.col("n_covered_words") > MAX_COVERED * F.col("n_words")) | (
         F.col("longest_repeat") > F.greatest(F.lit(LONG_RUN), MAX_LONGEST * F.col("n_words"))
@@ -154,4 +159,4 @@ def text_measures(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and repetition counts of every document, and whether the quality rules keep it."""
-    return text_measures(read_table(spark, folder, "documents")).drop("row")
+    return text_measures(read_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes (one longer text
 # makes a longer slice), which bounds the arrays held at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
