@@ -128,7 +128,7 @@ def with_next_row(rows: DataFrame, order: str, carry: list[str]) -> DataFrame:
         found = F.aggregate(
             F.array(*map(F.lit, steps)), F.lit(0),
             lambda at, step: F.when((at + step <= last) & (F.element_at(below, F.least(at + step, F.lit(last))) < key), at + step).otherwise(at),
-        )
+        )
         return F.when(key.isNull(), -1).otherwise(found)
 
     firsts = keys.select("key", range_of(F.col("key")).alias("part")).groupBy("part").agg(F.max("key").alias("first")).collect()
@@ -164,9 +164,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     prints = pairs.select(
         "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("own"), fingerprint(edited).alias("edited"), fingerprint(F.col("next_text")).alias("next"),
-    )
+    )
     return prints.select(
         "doc_id", "n_chars", "edited_sha256",
         printed(F.col("own")).alias("fingerprint"), printed(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
+    )

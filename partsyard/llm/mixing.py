@@ -139,7 +139,7 @@ def keyed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
         draw_key([F.col("doc_id"), F.col("text")], quality(F.col("text")), seed).alias("key"),
-    )
+    )
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:

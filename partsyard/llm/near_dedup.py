@@ -45,7 +45,7 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
                     batch["doc_id"][row:end], pa.array(np.diff(first)),
                     *[pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums],
                     pa.ListArray.from_arrays(ends, pa.array(bands.ravel())),
-                ]
+                ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class_a", "class_b", "bands"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -118,7 +118,7 @@ def near_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         "doc_id", "shingles", "cluster", "block", F.explode(others).alias("other"),
     ).select(
         "doc_id", "shingles", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
+    )
     return dealt.groupBy("cluster", "low", "high").applyInArrow(_link_block, "a long, b long")
 
 

@@ -33,7 +33,7 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _FIELDS = {
     "doc_id": pa.int64(), "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(),
     "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(), "n_covered_words": pa.int64(), "longest_repeat": pa.int64(),
-}
+}
 
 
 def longest_repeats(symbols: np.ndarray) -> np.ndarray:
@@ -123,7 +123,7 @@ def _measure(doc_ids: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.Rec
     columns = [
         doc_ids, n_words, solid[offsets[1:]] - solid[offsets[:-1]], symbols[offsets[1:]] - symbols[offsets[:-1]],
         dup_lines, words_in(WINDOW_WORDS, WINDOW_WORDS), words_in(REPEAT_WORDS, None), longest,
-    ]
+    ]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _FIELDS.values())], list(_FIELDS))
 
 

@@ -58,7 +58,7 @@ def candidates(texts: DataFrame) -> DataFrame:
         "id", "text_key", "nth", "value",
         F.expr(f"right(between[nth], {CONTEXT_CHARS})").alias("before"),
         F.expr(f"left(between[nth + 1], {CONTEXT_CHARS})").alias("after"),
-    ).dropDuplicates(["id", "text_key", "nth"])
+    ).dropDuplicates(["id", "text_key", "nth"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def transition_scores(words: DataFrame) -> list[float]:
     totals = {a: sum(counts.get(a + b, 0) for b in letters) for a in letters}
     return [
         math.log2(counts[a + b] / totals[a]) if counts.get(a + b) else _UNSEEN for a in letters for b in letters
-    ]
+    ]
 
 
 def _transition(value: Column, scores: list[float]) -> Column:

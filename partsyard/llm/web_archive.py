@@ -150,7 +150,7 @@ def _row(headers: dict[str, str], block: bytes) -> tuple:
     return (
         _page_number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"], digest, declared,
         _page_number(headers.get("WARC-Refers-To")), None if revisit else payload,
-    )
+    )
 
 
 def read_archives(manifest: DataFrame) -> DataFrame:

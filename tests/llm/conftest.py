@@ -26,7 +26,7 @@ def odd_rows() -> list[tuple]:
         1: base, 2: near, 3: base, 4: base.upper(), 5: prose(5, 60) + passage + prose(6, 50),
         6: passage + prose(7, 200), 7: None, 8: "", 9: " \t\n", 10: "one two", 11: "One  TWO", 12: prose(12, 9000),
         13: "again and again we say it " * 12, 14: "x" * 5000, 15: prose(15, 20) * 2,
-    }
+    }
     rows = [(i, t, f"s{i % 3}", len(t or ""), "clash", "clash", "clash", "clash") for i, t in texts.items()]
     rows.append(rows[4])  # a repeated row
     rows.append((None, prose(16, 80), None, 0, None, None, None, None))
