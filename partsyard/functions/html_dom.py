@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -110,6 +111,10 @@ class _TreeBuilder(HTMLParser):
         return out
 
     def handle_starttag(self, tag, attrs):
+        if attrs and "&" in (raw := self.get_starttag_text() or ""):
+            # the base class decodes references in values too eagerly
+            own = _fast_attrs(raw[1 + len(tag) :].rstrip("/>"))
+            attrs = [(name, own.get(name, value)) for name, value in attrs]
         parent = self.stack[-1]
         el = self._new(tag, attrs, parent)
         parent.children.append(el)
@@ -177,6 +182,24 @@ _ATTR_ONE = re.compile(r"""([^\s/>"'=<]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+
 _RAW_END = {t: re.compile(r"</%s(?=[\t\n\r\f />])" % t, re.I) for t in RAW_TEXT_TAGS}
 
 
+_REFERENCE = re.compile(r"&([a-zA-Z][a-zA-Z0-9]*)(;|=)?")
+
+
+def unescape_attribute(value: str) -> str:
+    """Character references of an attribute value decoded.
+
+    As browsers do, a name without a semicolon is left as it is if a letter,
+    digit or equals sign follows: ``?a=1&copy=2`` keeps its parameter.
+    """
+
+    def kept(m: re.Match) -> str:
+        name, end = m[1], m[2] or ""
+        known = name + ";" in html5 if end == ";" else not end and name in html5
+        return m[0] if known else "&amp;" + name + end
+
+    return unescape(_REFERENCE.sub(kept, value)) if "&" in value else value
+
+
 def _fast_attrs(text: str) -> dict:
     """Attributes of a start tag; a repeated name keeps its last value."""
     out = {}
@@ -184,7 +207,7 @@ def _fast_attrs(text: str) -> dict:
         if value:
             if value[0] in "'\"":
                 value = value[1:-1]
-            value = unescape(value)
+            value = unescape_attribute(value)
         out[name.lower()] = value
     return out
 

@@ -75,8 +75,13 @@ _PAGE_RE = r"&currentpage=([0-9]+)$"
 
 
 def page_no_of(url: Column) -> Column:
-    """Page number encoded in a landed url; 1 without the suffix."""
-    return F.when(url.rlike(_PAGE_RE), F.regexp_extract(url, _PAGE_RE, 1).cast("int")).otherwise(F.lit(1))
+    """Page number encoded in a landed url; 1 without the suffix.
+
+    A number too large for an integer reads as the largest one, which lies
+    outside every run of pages.
+    """
+    number = F.coalesce(F.regexp_extract(url, _PAGE_RE, 1).try_cast("int"), F.lit(2**31 - 1))
+    return F.when(url.rlike(_PAGE_RE), number).otherwise(F.lit(1))
 
 
 def base_url_of(url: Column) -> Column:

@@ -97,18 +97,38 @@ def catalog_links_by_year(
     site: str = DEFAULT_SITE,
     out: str | None = None,
 ) -> DataFrame:
-    """Catalog links for model years 2006 to 2013, one output folder per year.
+    """Catalog links for model years 2006 to 2013, written as one CSV folder per year and read back.
 
-    With ``out`` the rows are written as header CSV, one sub-folder per year
-    (newest year first within each task), and the rows read back are returned.
+    The folders lie under ``out``, by default a fresh folder beside the
+    checkpoints; the newest year is written first.
     """
-    links = _links(spark, folder, site, run_ts, lambda y: y.between(2006, 2013)).select(*LINK_COLUMNS)
-    if out is None:
-        return links
+    from partsyard.session import scratch_dir
     from partsyard.sources.files import read_links_csv, write_links_csv_by_year
 
-    write_links_csv_by_year(links, out)
-    return read_links_csv(spark, out).select(*LINK_COLUMNS)
+    links = _links(spark, folder, site, run_ts, lambda y: y.between(2006, 2013)).select(*LINK_COLUMNS)
+    target = out or scratch_dir(spark, "links-by-year")
+    write_links_csv_by_year(links, target)
+    return read_links_csv(spark, target).select(*LINK_COLUMNS)
+
+
+def combined_links_build(spark: SparkSession, folder: str, out: str | None = None, site: str = DEFAULT_SITE) -> DataFrame:
+    """The listing job's input: every line of the link table with its catalog link, written as CSV and read back.
+
+    A line without a catalog link gets the flag 'false' and an empty url.
+    """
+    from partsyard.session import scratch_dir
+    from partsyard.sources.files import read_combined_links, write_combined_links
+
+    names = {"year": "year", "manufacturer": "make", "model_name": "model", "part_slug": "part_slug"}
+    links = catalog_links(spark, folder, site=site).where("url <> ''")
+    links = links.select(F.col("url"), *[F.col(c).alias(n) for n, c in names.items()]).dropDuplicates(list(names))
+    lines = tables.link_rows(spark, folder)
+    joined = lines.drop("link_found", "url").join(links, list(names), "left")
+    found = joined.withColumn("link_found", F.when(F.col("url").isNull(), "false").otherwise("true"))
+    rows = found.withColumn("url", F.coalesce("url", F.lit(""))).select(*lines.columns)
+    target = out or scratch_dir(spark, "combined-links")
+    write_combined_links(rows, target)
+    return read_combined_links(spark, target)
 
 
 # ---------------------------------------------------------------- resume

@@ -223,7 +223,7 @@ def interchange_probe(
 ) -> DataFrame:
     """Probe one landed page: its applications and reduced parts, with counts.
 
-    Without ``probe_url`` the first landed url (smallest) is probed.  A url
+    Without ``probe_url`` the smallest url whose current page has html is probed.  A url
     without a landed page or with empty html fails the job.  With output
     paths the two lists are written as two JSON-lines outputs.
     """
@@ -231,7 +231,9 @@ def interchange_probe(
 
     landed = tables.landed_pages(spark, folder)
     if probe_url is None:
-        probe_url = landed.filter(R.has_text(F.col("html"))).agg(F.min("url")).collect()[0][0]
+        # of each url the latest landing counts, as for the page itself
+        latest = landed.groupBy("url").agg(F.max(F.struct("fetched_at", R.has_text(F.col("html")).alias("full"))).alias("now"))
+        probe_url = latest.filter("now.full").agg(F.min("url")).first()[0]
     one = staged_pages(spark, folder).filter(F.col("url") == F.lit(probe_url))
     found = one.select("has_html").collect()
     if not found or not found[0]["has_html"]:

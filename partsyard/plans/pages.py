@@ -51,16 +51,8 @@ def current_rows(landed: DataFrame) -> DataFrame:
 
 
 def spread_for_parse(rows: DataFrame) -> DataFrame:
-    """Give the Python parse at least one task per core.
-
-    Large inputs already arrive in many splits and are left alone (no
-    shuffle of html); only an input with fewer splits than the default
-    parallelism is redistributed round-robin.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    """Deal rows evenly over :func:`parse_partitions` tasks for the Python parse, at any input size."""
+    return rows.repartition(parse_partitions(rows.sparkSession))
 
 
 def staged_rows(rows: DataFrame) -> DataFrame:

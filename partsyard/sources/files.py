@@ -36,6 +36,8 @@ def _csv_writer(df: DataFrame, mode: str):
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
@@ -49,10 +51,14 @@ def append_links_csv(links: DataFrame, path: str) -> None:
 
 
 def write_links_csv_by_year(links: DataFrame, path: str) -> None:
-    """One CSV folder per model year; every file still carries its year column."""
-    out = links.select(*LINK_SCHEMA.fieldNames(), F.col("year").alias("model_year"))
-    out = out.repartition("model_year").sortWithinPartitions(F.col("model_year").desc())
-    _csv_writer(out, "errorifexists").partitionBy("model_year").csv(path)
+    """One CSV folder per model year, newest year first; every file still carries its year column.
+
+    Each year is written by as many tasks as its rows arrive in, so a year
+    with very many links is no single task's work.
+    """
+    years = [r["year"] for r in links.select("year").distinct().collect()]
+    for year in sorted(years, reverse=True):
+        write_links_csv(links.where(F.col("year") == year), f"{path}/model_year={year}")
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
@@ -92,3 +98,31 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_marker(marker: DataFrame, path: str) -> None:
     """Replace the stored resume marker in one committed overwrite."""
     marker.select("year", "make").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def write_combined_links(rows: DataFrame, path: str) -> None:
+    """Link table rows as header CSV in ``line_no`` order, without that column."""
+    _csv_writer(rows.orderBy("line_no").drop("line_no"), "errorifexists").csv(path)
+
+
+def read_combined_links(spark: SparkSession, path: str) -> DataFrame:
+    """The link table from header CSV, bound by column name; absent columns and empty cells read as ''.
+
+    ``line_no`` is the record's position over all files in name order, the
+    header being line 1.
+    """
+    from partsyard.session import materialize
+    from partsyard.sources.tables import LINK_COLUMNS, with_optional_columns
+
+    read = read_csv_by_header(spark, path).select("*", F.col("_metadata.file_name").alias("file"))
+    names = [c for c in LINK_COLUMNS if c != "line_no"]
+    rows = with_optional_columns(read, [*names, "file"]).withColumn("at", F.monotonically_increasing_id())
+    rows = materialize(rows, "combined-links")
+    # A file is read by one task, in order; the list of files is small.
+    before, starts = 2, []
+    for r in sorted(rows.groupBy("file").agg(F.min("at").alias("first"), F.count("*").alias("n")).collect(), key=lambda r: r["file"]):
+        starts.append((r["file"], before - r["first"]))
+        before += r["n"]
+    shift = spark.createDataFrame(starts, "file string, shift long")
+    placed = rows.join(F.broadcast(shift), "file")
+    return placed.select((F.col("at") + F.col("shift")).alias("line_no"), *[F.coalesce(c, F.lit("")).alias(c) for c in names])

@@ -73,3 +73,11 @@ def record_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_marker(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "resume_marker").select("year", "make")
+
+
+def watched_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "watched_pages").select("url", "html", "fetched_at")
+
+
+def record_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "record_runs")
