@@ -215,6 +215,19 @@ def resume_marker_update(spark: SparkSession, folder: str, finished: bool = Fals
     ).filter(~keep | F.lit(marker_year is not None or marker_make is not None))
 
 
+def store_resume_marker(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The updated resume marker, stored as one file in a single step and read back.
+
+    It replaces the file ``out``, by default a fresh one beside the checkpoints.
+    """
+    from partsyard.session import scratch_dir
+    from partsyard.sources.files import write_marker
+
+    target = out or scratch_dir(spark, "resume-marker")
+    write_marker(resume_marker_update(spark, folder), target)
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------------------- capped
 
 

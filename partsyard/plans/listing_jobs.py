@@ -79,16 +79,31 @@ def missing_base_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listings_failed_records(spark: SparkSession, folder: str, dead_letter_out: str | None = None) -> DataFrame:
-    """Records whose reached pages break extraction; optionally written as dead letters."""
-    failed = ListingRun(spark, folder).failed
-    if dead_letter_out:
-        failed.write.mode("errorifexists").parquet(dead_letter_out)
-    return failed
+    """Records whose reached pages break extraction, written as dead letters and read back.
 
+    They go to ``dead_letter_out``, by default a fresh folder beside the checkpoints.
+    """
+    return _stored(ListingRun(spark, folder).failed, dead_letter_out, "dead-letters")
+
+
+def record_metrics(
+    spark: SparkSession, folder: str, results_out: str | None = None, run_date: str = DEFAULT_RUN_TS[:8]
+) -> DataFrame:
+    """Per record: result pages scraped, their total and average size.
+
+    One result per record is stored under its key and the run date in
+    ``results_out``, by default a fresh folder beside the checkpoints.
+    """
+    metrics = ListingRun(spark, folder).record_metrics.withColumn("run_date", F.lit(run_date))
+    return _stored(metrics, results_out, "record-results").drop("run_date")
+
+
+def _stored(rows: DataFrame, out: str | None, name: str) -> DataFrame:
+    from partsyard.session import scratch_dir
 
-def record_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: result pages scraped, their total and average size."""
-    return ListingRun(spark, folder).record_metrics
+    target = out or scratch_dir(rows.sparkSession, name)
+    rows.write.mode("errorifexists").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def run_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ several versions of one fetch the greatest html counts.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from partsyard.functions import rules as R
 from partsyard.plans.analytics import price_value
 from partsyard.plans.listings import listings_of_pages
 from partsyard.plans.pages import parse_partitions, staged_rows
+from partsyard.session import materialize
 from partsyard.sources import tables
 
 FETCH = ("url", "fetched_at")
@@ -30,12 +34,12 @@ def fetches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def watched_items(spark: SparkSession, folder: str) -> DataFrame:
-    """``url, fetched_at, detail_url, yard_id, price`` of every listing with a detail link on a watched page."""
+def watched_items(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """``url, fetched_at, detail_url, yard_id, price`` and ``more`` fields of every listing with a detail link on a watched page."""
     pages = _watched(spark, folder).repartition(parse_partitions(spark), *FETCH)
     pages = pages.groupBy(*FETCH).agg(F.max("html").alias("html"))
     rows = listings_of_pages(staged_rows(pages), FETCH).filter(F.col("detail_url").isNotNull())
-    return rows.select(*FETCH, "detail_url", "yard_id", price_value(F.col("price")).alias("price"))
+    return rows.select(*FETCH, "detail_url", "yard_id", price_value(F.col("price")).alias("price"), *more)
 
 
 def _latest_price() -> F.Column:
@@ -54,8 +58,12 @@ def price_changes_per_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Each item ever seen: whether a page still lists it, since when, until when, and at what last price."""
-    latest = fetches(spark, folder).filter(F.col("next_at").isNull()).select("url", F.col("fetched_at").alias("latest_at"))
-    shown = watched_items(spark, folder).join(latest, "url")
+    return _inventory(watched_items(spark, folder), fetches(spark, folder))
+
+
+def _inventory(items: DataFrame, fetched: DataFrame) -> DataFrame:
+    latest = fetched.filter(F.col("next_at").isNull()).select("url", F.col("fetched_at").alias("latest_at"))
+    shown = items.join(latest, "url")
     per_page = shown.groupBy("detail_url", "url").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -71,6 +79,42 @@ def item_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fair_price_estimates(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """What each priced item should cost by its part, grade and mileage, to spot under- and overpriced offers.
+
+    About one item in five is held out: its prices take no part in the fit,
+    so its error shows how good the estimates are. ``seed`` picks which.
+    Without any other priced item there is nothing to learn from, and every
+    estimate is 1.
+    """
+    items = materialize(watched_items(spark, folder, "part_name", "grade", "mileage"), "watched-items")
+    priced = _inventory(items, fetches(spark, folder)).filter(F.col("last_price") > 0)
+    traits = items.groupBy("detail_url").agg(F.max(F.struct("fetched_at", "part_name", "grade", "mileage")).alias("t"))
+    miles = F.regexp_replace(F.upper("t.mileage"), "K", "000")
+    rows = priced.join(traits, "detail_url").select(
+        "detail_url",
+        F.col("last_price").alias("price"),
+        (F.pmod(F.xxhash64("detail_url", F.lit(seed)), F.lit(5)) == 0).alias("held_out"),
+        F.log("last_price").alias("log_price"),
+        F.coalesce(F.nullif(F.col("t.part_name"), F.lit("")), F.lit("unknown")).alias("part"),
+        F.coalesce(F.nullif(F.col("t.grade"), F.lit("")), F.lit("unknown")).alias("grade"),
+        F.coalesce(F.regexp_replace(miles, "[^0-9]", "").try_cast("double") / 100_000, F.lit(0.0)).alias("miles"),
+    )
+    rows = materialize(rows, "priced-items")
+    known = rows.filter(~F.col("held_out"))
+    if known.isEmpty():
+        return rows.select("detail_url", "price", F.lit(1.0).alias("estimate"), "held_out")
+    model = Pipeline(
+        stages=[
+            StringIndexer(inputCols=["part", "grade"], outputCols=["part_no", "grade_no"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["part_no", "grade_no"], outputCols=["part_is", "grade_is"], handleInvalid="keep"),
+            VectorAssembler(inputCols=["part_is", "grade_is", "miles"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="log_price", regParam=1e-4),
+        ]
+    ).fit(known)
+    return model.transform(rows).select("detail_url", "price", F.exp("prediction").alias("estimate"), "held_out")
+
+
 def yard_inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per yard and day, how many items appeared on and disappeared from refetched pages."""
     items = watched_items(spark, folder).select(*FETCH, "yard_id", "detail_url").distinct()

@@ -8,6 +8,8 @@ name, never by position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,8 +98,24 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_marker(marker: DataFrame, path: str) -> None:
-    """Replace the stored resume marker in one committed overwrite."""
-    marker.select("year", "make").coalesce(1).write.mode("overwrite").parquet(path)
+    """Replace the resume marker, a single Parquet file at ``path``, in one step.
+
+    The new marker is written beside the old one and then renamed over it, so
+    a crash leaves either the old marker or the new one.
+    """
+    spark = marker.sparkSession
+    staged = f"{path}.{uuid.uuid4().hex}.new"
+    marker.select("year", "make").coalesce(1).write.parquet(staged)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source = hadoop.Path(staged)
+    files = source.getFileSystem(conf)
+    part = next(s.getPath() for s in files.listStatus(source) if s.getPath().getName().startswith("part-"))
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    target = files.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part, target, how)
+    files.delete(source, True)
 
 
 def write_combined_links(rows: DataFrame, path: str) -> None:

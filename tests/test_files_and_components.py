@@ -12,8 +12,8 @@ from partsyard.functions.html_dom import unescape_attribute
 from partsyard.operators.components import component_labels
 from partsyard.plans import catalog
 from partsyard.session import materialize, release_intermediates
-from partsyard.sources.files import read_links_csv
-from tests.fixtures import LINKS, OPTIONS, SITE, write_table
+from partsyard.sources.files import read_links_csv, write_marker
+from tests.fixtures import LINKS, MARKER, OPTIONS, SITE, write_table
 
 ODD_PARTS = [(' Engine, x ', "engine"), ('say "hi"', "q"), ("two\nlines", "é/ü"), ("", "")]
 
@@ -76,3 +76,11 @@ def test_intermediates_are_removed_on_request(spark):
     kept, gone = materialize(spark.range(3), "kept"), materialize(spark.range(4), "gone")
     assert release_intermediates(spark, gone) == 1
     assert kept.count() == 3 and not os.path.exists(gone.inputFiles()[0].removeprefix("file://"))
+
+
+def test_marker_is_replaced_in_one_file(spark, tmp_path):
+    path = str(tmp_path / "resume_marker.parquet")
+    for rows in ([("2011", "ma")], [("2012", "mo")], []):
+        write_marker(spark.createDataFrame(rows, MARKER), path)
+        assert [tuple(r) for r in spark.read.parquet(path).collect()] == rows
+        assert [n for n in os.listdir(tmp_path) if not n.endswith(".crc")] == ["resume_marker.parquet"]

@@ -61,3 +61,21 @@ def test_record_history(spark, tmp_path):
     write_table(spark, str(tmp_path), "record_runs", rows, schema)
     got = sorted((r["record_key"], r["run_no"], r["page_change"], r["byte_change"]) for r in watched.record_results_history(spark, str(tmp_path)).collect())
     assert got == [("j", 1, None, None), ("j", 2, 0, 0), ("k", 1, None, None), ("k", 2, -2, -40), ("k", 3, 0, -10)]
+
+
+def test_fair_prices_do_not_see_held_out_prices(spark, tmp_path):
+    def estimates(factor: int) -> dict:
+        # every part has its price; those of held-out items are changed by the factor
+        items = [(i, "$ %d" % ((100 + 300 * (i % 2)) * (factor if i in hidden else 1))) for i in range(60)]
+        html = page("".join(old_item(f"Part {i % 2}", f"{ITEM}{i}", price) for i, price in items))
+        out = str(tmp_path / str(factor))
+        write_table(spark, out, "watched_pages", [(A, html, ts(1))], LANDED)
+        return {int(r[0].removeprefix(ITEM)): tuple(r[1:]) for r in watched.fair_price_estimates(spark, out).collect()}
+
+    hidden: set = set()
+    first = estimates(1)
+    hidden |= {i for i, (_, _, held_out) in first.items() if held_out}
+    changed = estimates(7)
+    assert 0 < len(hidden) < 30 and len(first) == 60
+    for i, (price, estimate, _) in first.items():
+        assert estimate == pytest.approx(price, rel=0.05) and changed[i][1] == pytest.approx(estimate)
