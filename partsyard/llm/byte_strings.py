@@ -26,8 +26,11 @@ ANCHOR_BYTES = 32
 _SEPARATOR = b"\xff"  # occurs in no UTF-8 text
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes of ``text`` in ascending order; those that share their first ``depth`` bytes stand together."""
+def suffix_order(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Suffixes of ``text`` in ascending order; those that share their first ``depth`` bytes stand together.
+
+    With ``wanted``, other suffixes may be missing.
+    """
     n = len(text)
     # a suffix is smaller than its successor if the next different byte is larger; the last one is not
     change = np.flatnonzero(text[1:] != text[:-1])
@@ -35,8 +38,13 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     if len(change):
         following = np.searchsorted(change, np.arange(change[-1] + 1))
         smaller[: change[-1] + 1] = (text[change + 1] > text[change])[following]
+    places = np.flatnonzero(smaller)
+    if wanted is not None:
+        # a suffix follows from the next one that is sorted directly
+        needed = np.unique(np.searchsorted(places, np.flatnonzero(wanted)))
+        places = places[needed[needed < len(places)]]
     raw = text.tobytes()
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: raw[i : i + depth]), dtype=np.int64)
+    direct = np.array(sorted(places.tolist(), key=lambda i: raw[i : i + depth]), dtype=np.int64)
     direct_end = np.cumsum(np.bincount(text[direct], minlength=256))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([n - 1]))
@@ -73,7 +81,7 @@ def repeated_starts(runs: list[np.ndarray], width: int) -> list[np.ndarray]:
     np.add.at(whole, starts, 1)
     np.add.at(whole, starts + lengths - width + 1, -1)
     whole = np.cumsum(whole)[:-1] > 0
-    order = suffix_order(text, width)
+    order = suffix_order(text, width, whole)
     order = order[whole[order]]
     prefix = span_hashes(byte_values(text), order, order + width)
     common = prefix[1:] == prefix[:-1]

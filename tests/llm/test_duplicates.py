@@ -105,4 +105,8 @@ def test_empty_tables(no_documents):
 def test_two_stage_order_is_the_suffix_array(seed):
     text = np.random.default_rng(seed).integers(97, 100, 2 * seed).astype(np.uint8)
     raw = text.tobytes()
-    assert byte_strings.suffix_order(text, 1000).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
+    order = sorted(range(len(raw)), key=lambda i: raw[i:])
+    assert byte_strings.suffix_order(text, 1000).tolist() == order
+    wanted = np.random.default_rng(seed).random(len(text)) < 0.3
+    some = byte_strings.suffix_order(text, 1000, wanted)
+    assert some[wanted[some]].tolist() == [i for i in order if wanted[i]]
