@@ -1,12 +1,16 @@
 """Near-duplicate documents: groups of texts that share most of their word shingles.
 
 Documents with the same shingle set form one class, and one member stands for
-it.  SuperMinHash signatures are cut into bands; documents with an equal band
-are candidates, and candidates that hang together form a cluster.  Inside a
-cluster full shingle sets are compared, never signatures alone.  A cluster is
-compared in pairs of blocks of limited size, so no task holds more than two
-blocks whatever the cluster's size, and a task returns only links that join
-groups it still sees apart.  The links' connected components are the groups.
+it.  SuperMinHash signatures are cut into bands, and documents with an equal
+band are candidates.  Full shingle sets are compared, never signatures alone,
+in two passes over blocks of limited size:
+
+* every document meets the smallest document it shares most bands with, so a
+  family of near copies of any size is joined by one comparison each;
+* bands whose documents are still in several groups are compared in pairs of
+  blocks, but never within the largest group.
+
+The links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsyard.llm.minhash import band_keys, shingle_sets, signatures
@@ -52,20 +56,24 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, class_a long, class_b long, bands array<long>")
 
 
-def linked_sets(doc_ids: np.ndarray, sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
+def linked_sets(
+    doc_ids: np.ndarray, sets: list[np.ndarray], labels: np.ndarray, percent: int = SIMILARITY_PERCENT
+) -> list[tuple[int, int]]:
     """Links of a similarity of at least ``percent`` that join all groups of the given sets.
 
-    Each set is compared with all sets not yet in its group; sets in the group
-    of the first one need no turn of their own, as the others take theirs.
+    Sets of one label are in one group already.  Each set is compared with all
+    sets not yet in its group; beyond the first set, those in the largest
+    group need no turn of their own, as the others take theirs.
     """
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
-    group = np.arange(len(sets))
+    group = np.unique(labels, return_inverse=True)[1]
+    largest = int(np.argmax(group == np.argmax(np.bincount(group))))
     has = np.zeros(codes.max() + 1, dtype=np.int64)
     links = []
     for i in range(len(sets)):
-        if i and group[i] == group[0]:
+        if i and group[i] == group[largest]:
             continue
         own = codes[starts[i] : starts[i] + sizes[i]]
         has[own] = 1
@@ -80,21 +88,18 @@ def linked_sets(doc_ids: np.ndarray, sets: list[np.ndarray], percent: int = SIMI
 
 
 def _link_block(table: pa.Table) -> pa.Table:
+    table = table.sort_by("doc_id")
     sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in table["shingles"]]
-    links = linked_sets(table["doc_id"].to_numpy(), sets)
+    links = linked_sets(table["doc_id"].to_numpy(), sets, table["label"].to_numpy())
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def near_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links (``a, b``) between documents of the same cluster whose full shingle sets are near enough.
+def links_in_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Links (``a, b``) between documents that share a block and whose full shingle sets are near enough.
 
-    ``clusters`` has ``doc_id, cluster, n_shingles``.
+    ``places`` has ``id``, the ``label`` of the group a document is known to
+    be in, and its ``blocks``.
     """
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("total"))
-    blocks = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    placed = clusters.join(sizes, "cluster").select(
-        F.col("doc_id").alias("id"), "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block")
-    )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,23 +108,82 @@ def near_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
                 packed = pa.Array.from_buffers(
                     pa.large_binary(), end - row, [None, pa.py_buffer(first * 8), pa.py_buffer(hashes)]
                 )
-                columns = [*(batch[c][row:end] for c in ("doc_id", "cluster", "blocks", "block")), packed.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "cluster", "blocks", "block", "shingles"])
+                columns = [*(batch[c][row:end] for c in ("doc_id", "label", "blocks")), packed.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "blocks", "shingles"])
 
     # The candidates grow with the corpus, so they are never broadcast to the texts.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        placed.hint("merge"), F.col("doc_id") == F.col("id")
+        places.hint("merge"), F.col("doc_id") == F.col("id")
     )
-    shingled = texts.select("doc_id", "cluster", "blocks", "block", "text").mapInArrow(
-        sets, "doc_id long, cluster long, blocks int, block int, shingles binary"
+    shingled = texts.select("doc_id", "label", "blocks", "text").mapInArrow(
+        sets, "doc_id long, label long, blocks array<long>, shingles binary"
     )
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = shingled.select(
-        "doc_id", "shingles", "cluster", "block", F.explode(others).alias("other"),
+    dealt = shingled.select("doc_id", "label", "shingles", F.explode("blocks").alias("block"))
+    return dealt.groupBy("block").applyInArrow(_link_block, "a long, b long")
+
+
+def _blocks(docs: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(docs / BLOCK_DOCS), F.ceil(shingles / BLOCK_SHINGLES)).cast("long")
+
+
+def star_places(met: DataFrame) -> DataFrame:
+    """``id, n_shingles, star, own, blocks``: each document placed with the smallest one it shares most bands with.
+
+    ``met`` has ``doc_id, n_shingles, band`` and the ``head``, the smallest
+    document of the band.  A large star has several blocks, its head in each;
+    ``own`` is the block a document joins.
+    """
+    votes = met.groupBy("doc_id", "head").agg(F.count("*").alias("n"), F.max("n_shingles").alias("n_shingles"))
+    nearest = F.min(F.when(F.col("doc_id") != F.col("head"), F.struct((-F.col("n")).alias("less"), "head")))
+    chosen = votes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), nearest.alias("nearest"))
+    chosen = materialize(chosen.select(F.col("doc_id").alias("id"), "n_shingles", F.col("nearest.head").alias("star")), "shingle-stars")
+    sizes = chosen.where("star is not null").groupBy("star").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("size"))
+    led = sizes.select(F.col("star").alias("led"), F.col("size").alias("led_size"))
+    own = F.when(F.col("star").isNotNull(), F.xxhash64("star", F.pmod(F.xxhash64("id"), F.col("size"))))
+    heading = F.transform(F.sequence(F.lit(0).cast("long"), F.col("led_size") - 1), lambda k: F.xxhash64("id", k))
+    placed = chosen.join(sizes, "star", "left").join(led, F.col("id") == F.col("led"), "left").withColumn("own", own)
+    return placed.select(
+        "id", "n_shingles", "star", "own",
+        F.concat(F.array_compact(F.array("own")), F.coalesce(heading, F.array().cast("array<bigint>"))).alias("blocks"),
+    )
+
+
+def open_places(met: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, label, blocks`` of documents whose bands hold pairs that are neither compared nor in one group.
+
+    ``links`` are those found among ``stars``.  Of the documents that hang
+    together by such bands, the largest group is only compared with the rest.
+    """
+    labels = component_labels(links)
+    known = stars.join(labels, F.col("id") == F.col("node"), "left").select(
+        "id", "star", "own", F.coalesce("component", "id").alias("label"), F.col("n_shingles").alias("shingles")
+    )
+    known = materialize(known, "shingle-labels")
+    marked = materialize(met.join(known, F.col("doc_id") == F.col("id")), "shingle-bands-met")
+    joined = F.when(F.col("id") != F.col("head"), F.col("own"))
+    bands = marked.groupBy("band").agg(
+        (F.min("label") == F.max("label")).alias("one_group"),
+        ((F.min(joined) == F.max(joined)) & F.bool_and((F.col("id") == F.col("head")) | (F.col("star") == F.col("head")))).alias("compared"),
+    )
+    still = marked.join(bands.where("not one_group and not coalesce(compared, false)").select("band"), "band")
+    clusters = component_labels(still.select(F.col("id").alias("a"), F.col("head").alias("b")))
+    members = known.join(clusters, F.col("id") == F.col("node")).select("id", "label", "shingles", F.col("component").alias("cluster"))
+    groups = members.groupBy("cluster", "label").agg(F.count("*").alias("docs"), F.sum("shingles").alias("total"))
+    sizes = groups.groupBy("cluster").agg(
+        F.max(F.struct("docs", "total", "label")).alias("main"), F.sum("docs").alias("docs"), F.sum("total").alias("total")
     ).select(
-        "doc_id", "shingles", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        "cluster", F.col("main.label").alias("main"), _blocks(F.col("main.docs"), F.col("main.total")).alias("first"),
+        _blocks(F.col("docs") - F.col("main.docs"), F.col("total") - F.col("main.total")).alias("others"),
+    )
+    # blocks of the largest group come first; each is compared with all later ones but its own group's
+    in_main, nth = F.col("label") == F.col("main"), F.xxhash64("id")
+    placed = members.join(sizes, "cluster").withColumn(
+        "block", F.when(in_main, F.pmod(nth, F.col("first"))).otherwise(F.col("first") + F.pmod(nth, F.greatest("others", F.lit(1))))
     )
-    return dealt.groupBy("cluster", "low", "high").applyInArrow(_link_block, "a long, b long")
+    start = F.when(in_main, F.col("first")).otherwise(F.lit(0))
+    partners = F.filter(F.sequence(start, F.col("first") + F.col("others") - 1), lambda k: k != F.col("block"))
+    pairs = F.transform(partners, lambda k: F.xxhash64("cluster", F.least(k, "block"), F.greatest(k, "block")))
+    return placed.where("others > 0").select("id", "label", pairs.alias("blocks"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -140,10 +204,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         classes.select(F.col("first_id").alias("doc_id"), "n_shingles", F.explode("bands").alias("band")), "shingle-bands"
     )
     heads = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head <> last")
-    near = component_labels(banded.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-    sizes = classes.groupBy(F.col("first_id").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
-    clusters = near.join(sizes, "node").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles")
-    links = near_links(docs, materialize(clusters, "shingle-clusters"))
+    met = materialize(banded.join(heads.drop("last"), "band"), "shingle-heads")
+    stars = materialize(star_places(met), "shingle-places")
+    links = materialize(links_in_blocks(docs, stars.withColumn("label", F.col("id"))), "near-links")
+    links = links.unionByName(links_in_blocks(docs, open_places(met, stars, links)))
     copies = members.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = component_labels(links.unionByName(copies))
     labelled = sketches.join(groups, F.col("doc_id") == F.col("node"), "left")

@@ -48,8 +48,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each row of ``keyed`` with the list of its ``ranges`` (null if it has none)."""
-    listed = ranges.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    """Each row of ``keyed`` with its different ``ranges`` (null if it has none).
+
+    Repeated rows bring the same ranges, which are listed once.
+    """
+    listed = ranges.groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return rows.join(listed.hint("merge"), ["id", "text_key"], "left").select("doc_id", "text", "ranges")
 
 

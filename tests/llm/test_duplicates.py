@@ -51,6 +51,24 @@ def test_near_duplicates_in_clusters_of_several_blocks(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _groups(rows)
 
 
+def test_a_large_family_of_near_copies_is_compared_once_each(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 5)
+    dealt = []
+    compare = near_dedup.links_in_blocks
+
+    def counted(docs, places):
+        dealt.append(places.selectExpr("coalesce(sum(size(blocks)), 0)").first()[0])
+        return compare(docs, places)
+
+    monkeypatch.setattr(near_dedup, "links_in_blocks", counted)
+    words = prose(21, 400).split()
+    rows = [(i, " ".join(f"own{i}" if j == 7 * i % 400 else w for j, w in enumerate(words))) for i in range(150)]
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0} and len(got) == 150
+    # comparing all pairs of blocks would deal each of the 150 texts 30 times
+    assert sum(dealt) < 2 * 150
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = near_dedup.without_near_duplicates(odd_documents)
     want = {i for i, (_, g) in _groups([r for r in odd_rows() if r[0] is not None]).items() if i == g} | {None}
