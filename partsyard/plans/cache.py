@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
 from partsyard.plans.run import ListingRun
+from partsyard.plans.targets import listing_records
 from partsyard.sources import tables
 
 DEFAULT_RUN_DATE = "2026-03-01"
@@ -68,26 +69,30 @@ def record_cache_merge(
 ) -> DataFrame:
     """Per record: the stored result of the run date, else freshly computed metrics.
 
+    Pages of records with a stored result are not parsed.
     With ``results_out`` the computed, non-failed results are appended to
     the results store (earlier rows stay untouched).
     """
-    run = ListingRun(spark, folder)
-    cached = latest_result_per_key(results_on(spark, folder, run_date)).select(
+    done = results_on(spark, folder, run_date)
+    run = ListingRun(spark, folder, finished=done)
+    cached = latest_result_per_key(done).select(
         "record_key",
         F.col("pages_scraped").alias("c_pages"),
         F.col("total_bytes").alias("c_total"),
         F.col("avg_page_size").alias("c_avg"),
         F.col("record_runtime_seconds").alias("c_runtime"),
+        F.lit(True).alias("is_cached"),
     )
     failed = run.failed.select("line_no", F.lit(True).alias("is_failed"))
     metrics = run.record_metrics.select("line_no", "pages_scraped", "total_bytes", "avg_page_size")
     joined = (
-        run.records.select("line_no", "record_key", "url")
+        listing_records(spark, folder)
+        .select("line_no", "record_key", "url")
         .join(cached, "record_key", "left")
         .join(metrics, "line_no", "left")
         .join(failed, "line_no", "left")
     )
-    hit = F.col("c_pages").isNotNull()
+    hit = F.col("is_cached").isNotNull()
     source = F.when(hit, F.lit("cache")).when(F.col("is_failed").isNotNull(), F.lit("failed")).otherwise(F.lit("computed"))
     merged = joined.select(
         "line_no",

@@ -23,6 +23,8 @@ from partsyard.functions import rules as R
 from partsyard.operators.extract import stage
 from partsyard.sources import tables
 
+FILTER_BITS = 1 << 27
+
 
 def parse_partitions(spark: SparkSession) -> int:
     """Partitions for the shuffle in front of the page parse.
@@ -84,11 +86,29 @@ def staged_pages_of(spark: SparkSession, folder: str, urls: DataFrame, materiali
     The semi join runs before the parse, so the Python step only sees the
     pages a job needs.  All landings of a url are kept or dropped together,
     so the current row of each kept url is the same as over all pages.
+    ``urls`` is read twice.
     """
-    landed = tables.landed_pages(spark, folder).join(urls.select("url"), "url", "left_semi")
+    landed = likely_among(tables.landed_pages(spark, folder), urls).join(urls.select("url"), "url", "left_semi")
     return _stage(landed, materialize)
 
 
+def likely_among(rows: DataFrame, urls: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose url is not in ``urls``; no wanted row is lost.
+
+    Drops rows where they are read, so that the html of pages nobody asked
+    for does not cross the network in the exact join that follows.  The urls
+    mark FILTER_BITS bits, which makes 16 MB to broadcast for any number of them.
+    """
+    slot = F.pmod(F.xxhash64("url"), F.lit(FILTER_BITS))
+    bits = urls.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("part"))
+    return met.where(F.call_function("getbit", byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _stage(landed: DataFrame, materialize: bool) -> DataFrame:
     pages = staged_rows(current_rows(landed))
     if materialize:

@@ -80,19 +80,29 @@ TARGET_KEY = ["line_no", "app_pos"]
 
 
 class ListingRun:
-    """All intermediates of one listing run over the tables in ``folder``."""
+    """All intermediates of one listing run over the tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS):
+    Records whose ``record_key`` is in ``finished`` are left out before any of
+    their pages is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS, finished: DataFrame | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.run_ts = run_ts
+        self.finished = finished
 
     # ------------------------------------------------------------ inputs
 
     @cached_property
     def records(self) -> DataFrame:
         """Selected records, written once: most steps of the run join them."""
-        return materialize(listing_records(self.spark, self.folder), "listing-records")
+        records = listing_records(self.spark, self.folder)
+        if self.finished is not None:
+            records = records.join(self.finished.select("record_key"), "record_key", "left_anti").select(*records.columns)
+        return materialize(records, "listing-records")
 
     @cached_property
     def base_pages(self) -> DataFrame:
@@ -114,7 +124,7 @@ class ListingRun:
         by_base = landed.join(t, R.base_url_of(landed["url"]) == t["target_url"], "left_semi")
         exact = landed.join(t, landed["url"] == t["target_url"], "left_semi")
         need = by_base.unionByName(exact).join(self.base_pages.select("url"), "url", "left_anti")
-        rest = staged_pages_of(self.spark, self.folder, need, materialize=True)
+        rest = staged_pages_of(self.spark, self.folder, materialize(need, "needed-urls"), materialize=True)
         return self.base_pages.unionByName(rest)
 
     @cached_property
@@ -367,7 +377,8 @@ class ListingRun:
             F.col("part_slug").alias("source_part_slug"),
             F.col("url").alias("source_url"),
         )
-        rows = kept.join(self.page_listings.drop("layout", "price_any_text"), "page_url").join(src, "line_no")
+        # records and applications join the narrow page list, so the wide rows are joined once
+        rows = self.page_listings.drop("layout", "price_any_text").join(kept.join(src, "line_no"), "page_url")
         return rows.withColumn("run_timestamp", F.lit(self.run_ts)).select(*LISTING_COLUMNS)
 
     @cached_property
