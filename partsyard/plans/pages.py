@@ -105,8 +105,9 @@ def likely_among(rows: DataFrame, urls: DataFrame) -> DataFrame:
     )
     at = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    met = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("part"))
-    return met.where(F.call_function("getbit", byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    marked = F.call_function("getbit", byte, (at % 8).cast("int")) == 1
+    # a semi join, because Catalyst moves a later semi join below an inner one
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("part")) & marked, "left_semi")
 
 
 def _stage(landed: DataFrame, materialize: bool) -> DataFrame:

@@ -53,3 +53,17 @@ def test_likely_among_keeps_every_wanted_row_and_drops_the_others(spark):
     kept = {r["id"] for r in pages.likely_among(rows, wanted).collect()}
     assert {i for i in range(0, 20_000, 10)} <= kept and len(kept) < 2_050
     assert pages.likely_among(rows, wanted.limit(0)).count() == 0
+
+
+def test_unwanted_pages_are_dropped_before_the_html_is_shuffled(spark, folder):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        urls = spark.read.parquet(f"{folder}/landed_pages.parquet").select("url")
+        plan = pages.staged_pages_of(spark, folder, urls)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "html" in line)
+    above = [line for line in lines[:scan] if "Exchange hashpartitioning(url" in line or "BroadcastHashJoin" in line]
+    assert "BroadcastHashJoin" in above[-1]
