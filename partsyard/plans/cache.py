@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from partsyard.functions import rules as R
 from partsyard.plans.run import ListingRun
 from partsyard.plans.targets import listing_records
+from partsyard.session import materialize, scratch_dir
 from partsyard.sources import tables
 
 DEFAULT_RUN_DATE = "2026-03-01"
@@ -70,8 +71,9 @@ def record_cache_merge(
     """Per record: the stored result of the run date, else freshly computed metrics.
 
     Pages of records with a stored result are not parsed.
-    With ``results_out`` the computed, non-failed results are appended to
-    the results store (earlier rows stay untouched).
+    The computed, non-failed results are appended to the results store
+    ``results_out``, by default a fresh folder beside the checkpoints
+    (earlier rows stay untouched).
     """
     done = results_on(spark, folder, run_date)
     run = ListingRun(spark, folder, finished=done)
@@ -104,18 +106,18 @@ def record_cache_merge(
         F.when(hit, F.col("c_avg")).otherwise(F.col("avg_page_size")).cast("long").alias("avg_page_size"),
         F.when(hit, F.col("c_runtime")).cast("double").alias("record_runtime_seconds"),
     )
-    if results_out:
-        fresh = merged.filter(F.col("source") == "computed").select(
-            "record_key",
-            "url",
-            F.lit(dt.datetime.combine(_date(run_date), dt.time(), dt.timezone.utc)).alias("finished_at"),
-            "pages_scraped",
-            "total_bytes",
-            "avg_page_size",
-            "record_runtime_seconds",
-            F.lit(str(_date(run_date))).alias("run_date"),
-        )
-        fresh.write.mode("append").partitionBy("run_date").parquet(results_out)
+    merged = materialize(merged, "merged-results")
+    fresh = merged.filter(F.col("source") == "computed").select(
+        "record_key",
+        "url",
+        F.lit(dt.datetime.combine(_date(run_date), dt.time(), dt.timezone.utc)).alias("finished_at"),
+        "pages_scraped",
+        "total_bytes",
+        "avg_page_size",
+        "record_runtime_seconds",
+        F.lit(str(_date(run_date))).alias("run_date"),
+    )
+    fresh.write.mode("append").partitionBy("run_date").parquet(results_out or scratch_dir(spark, "record-results"))
     return merged.drop("url")
 
 

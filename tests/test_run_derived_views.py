@@ -37,7 +37,7 @@ def test_listing_images(spark, folder):
     assert got == want
 
 
-def test_record_cache_merge(spark, folder):
+def test_record_cache_merge(spark, folder, tmp_path):
     run_date = DEFAULT_RUN_DATE if isinstance(DEFAULT_RUN_DATE, dt.date) else dt.date.fromisoformat(str(DEFAULT_RUN_DATE))
     stored = pq.read_table(f"{folder}/record_results.parquet").to_pylist()
     best: dict = {}
@@ -61,9 +61,11 @@ def test_record_cache_merge(spark, folder):
     got = [
         (r["line_no"], r["record_key"], r["source"], r["pages_scraped"], r["total_bytes"], r["avg_page_size"],
          None if r["record_runtime_seconds"] is None else round(r["record_runtime_seconds"], 6))
-        for r in cache.record_cache_merge(spark, folder).collect()
+        for r in cache.record_cache_merge(spark, folder, results_out=str(tmp_path / "results")).collect()
     ]
     assert Counter(got) == Counter(want)
+    stored_now = spark.read.parquet(str(tmp_path / "results")).select("record_key", "pages_scraped", "total_bytes").collect()
+    assert Counter(map(tuple, stored_now)) == Counter((w[1], w[3], w[4]) for w in want if w[2] == "computed")
 
 
 def test_catalog_new_links(spark, folder):
