@@ -23,7 +23,11 @@ from partsyard.session import materialize
 from partsyard.sources.tables import read_table
 
 # Any unbroken run of 16 or more characters that keys are written in, long words and numbers included.
-CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}+(?!\p{L})"
+# Within a run, what follows a name and "=" is a candidate without them; "=" at the end is padding.
+CANDIDATE = (
+    r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?+"
+    r"(?<=[A-Za-z0-9+/_=-]{16})(?!\p{L})"
+)
 CONTEXT_CHARS = 60
 # A word that occurs this often in the corpus is a dictionary word.
 DICTIONARY_COUNT = 20
@@ -47,16 +51,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def candidates(texts: DataFrame) -> DataFrame:
     """``id, text_key, nth, value, before, after``: the candidates of every text, numbered from 0.
 
-    Repeated rows count once.
+    ``before`` are the last CONTEXT_CHARS characters in front of the value,
+    earlier candidates included.  Repeated rows count once.
     """
     found = texts.select(
         "id", "text_key", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), "text"
     ).where(F.size("values") > 0)
     around = found.select("id", "text_key", "values", F.split("text", CANDIDATE).alias("between"))
-    one = around.select("id", "text_key", "between", F.posexplode("values").alias("nth", "value"))
+    # The end of every candidate with the text in front of it; each has two characters or more.
+    tails = F.expr(f"transform(arrays_zip(between, values), x -> right(concat(x.between, coalesce(x.values, '')), {CONTEXT_CHARS}))")
+    one = around.withColumn("tails", tails).select("id", "text_key", "between", "tails", F.posexplode("values").alias("nth", "value"))
+    first = f"greatest(nth - {CONTEXT_CHARS // 2}, 0)"
     return one.select(
         "id", "text_key", "nth", "value",
-        F.expr(f"right(between[nth], {CONTEXT_CHARS})").alias("before"),
+        F.expr(f"right(concat(array_join(slice(tails, {first} + 1, nth - {first}), ''), between[nth]), {CONTEXT_CHARS})").alias("before"),
         F.expr(f"left(between[nth + 1], {CONTEXT_CHARS})").alias("after"),
     ).dropDuplicates(["id", "text_key", "nth"])
 
@@ -97,7 +105,7 @@ def with_features(found: DataFrame, words: DataFrame, scores: list[float]) -> Da
     known = words.where(F.col("n") >= DICTIONARY_COUNT).select("word")
     covered = runs.join(known, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known_chars"))
     size = F.length("value")
-    path = F.col("before").rlike(r"[/\\@.]$|://\S*$") | F.col("after").rlike(r"^[/\\@]|^\.\w") | F.col("value").rlike("/.*/")
+    path = F.col("before").rlike(r"[/\\@.]$|://[^\s?#]*$") | F.col("after").rlike(r"^[/\\@]|^\.\w") | F.col("value").rlike("/.*/")
     return found.join(covered, "value", "left").select(
         *found.columns,
         size.cast("double").alias("length"),

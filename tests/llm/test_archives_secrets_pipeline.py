@@ -68,6 +68,18 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert clean.exceptAll(fresh).count() == found.where("is_secret").count()
 
 
+def test_names_in_front_of_secrets_are_seen(spark):
+    # made-up keys, each assigned to a name in another way
+    key = "9fK2xQ7/vB4m/T8zL1nW"
+    texts = [f'AWS_SECRET_ACCESS_KEY = "{key}"', f"API_TOKEN={key}==", f"see https://host.test/a?id=7&access_token={key} there", f"path/to/x=my_password={key}"]
+    found = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    keys = found.where(F.col("value").startswith(key))
+    assert {r["id"]: (r["label"], r["credential_words"] > 0) for r in keys.collect()} == dict.fromkeys(range(4), (1.0, True))
+    many = " ".join(f"{i:016d}" for i in range(200))
+    one = secret_scan.candidates(secret_scan.keyed_texts(spark.createDataFrame([(1, many)], "doc_id long, text string")))
+    assert all(r["before"] == many[: 17 * r["nth"]][-60:] for r in one.collect()) and one.count() == 200
+
+
 def test_scan_of_odd_tables(odd_documents, no_documents):
     found = secret_scan.scan(odd_documents)
     assert found.where("is_secret").count() == 0
