@@ -1,6 +1,7 @@
 """Secrets in texts: long tokens, with false positives removed by a random forest.
 
-Every long unbroken token is a candidate.  The forest looks at its length, its
+Every long unbroken token is a candidate, and so is any value, short or quoted,
+that is assigned to a credential's name.  The forest looks at its length, its
 character transitions against those of the corpus' words, how much of it is
 dictionary words, whether it is part of a path, and the words before it.  It
 is trained from labelled findings; where there are none, findings whose
@@ -22,12 +23,23 @@ from pyspark.sql import functions as F
 from partsyard.session import materialize
 from partsyard.sources.tables import read_table
 
+_CREDENTIAL = r"(?i:token(?!i[sz])|secret(?!ar)|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))|bearer)"
+# Any value that is assigned to a credential's name: up to the closing quote, or else up to white space, the
+# next parameter of an address, or closing punctuation.  The name and what follows it fit into CONTEXT_CHARS.
+_SCHEME = r"(?i:bearer|basic|token)\s{1,2}"
+_NAMED_VALUE = (
+    r"(?<=[=:]>?\s{0,8}[\"']?|(?i:bearer|basic|token)\s{1,2})"
+    rf"(?<={_CREDENTIAL}\w{{0,16}}[\"']?\]?\s{{0,8}}[=:]>?\s{{0,8}}[\"']?(?:{_SCHEME})?)(?!{_SCHEME}\S)"
+    r"(?:(?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"
+    r"|(?![\"'=>])(?:(?![\"',;.)\]}]*+(?:\s|$)|[&;][\w.-]{1,40}=)\S)++)"
+)
 # Any unbroken run of 16 or more characters that keys are written in, long words and numbers included.
 # Within a run, what follows a name and "=" is a candidate without them; "=" at the end is padding.
-CANDIDATE = (
+_LONG_RUN = (
     r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?+"
     r"(?<=[A-Za-z0-9+/_=-]{16})(?!\p{L})"
 )
+CANDIDATE = f"{_NAMED_VALUE}|{_LONG_RUN}"
 CONTEXT_CHARS = 60
 # A word that occurs this often in the corpus is a dictionary word.
 DICTIONARY_COUNT = 20
@@ -36,8 +48,9 @@ TRAINING_FINDINGS = 20_000
 TREES = 24
 REPLACEMENT = "<SECRET>"
 
-_CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
-_ASSIGNED = _CREDENTIAL + r"\w*[\"']?\s*(=|:|=>)\s*[\"']?$"
+_ASSIGNED = rf"{_CREDENTIAL}\w*[\"']?\]?\s*[=:]>?\s*[\"']?(?:{_SCHEME})?$"
+# Values that only stand for a credential: empty ones, placeholders, variables and calls.
+_STAND_IN = r"^(?i:null|none|nil|true|false|undefined|[*x.]+|<.*>?|[$%]?\{.*|\$[A-Z_]+|(?:self|os|process|settings|config)\..*|[a-z_][\w.]*\(.*)$"
 _UNSEEN = -12.0
 FEATURES = ("length", "digits", "switches", "transition", "dictionary", "path", "credential_words", "assigned")
 
@@ -95,13 +108,13 @@ def _transition(value: Column, scores: list[float]) -> Column:
         a, b = F.ascii(F.substring(lower, i, F.lit(1))) - 97, F.ascii(F.substring(lower, i + 1, F.lit(1))) - 97
         return F.when(a.between(0, 25) & b.between(0, 25), F.element_at(table, F.greatest(F.lit(1), F.least(F.lit(676), a * 26 + b + 1)))).otherwise(_UNSEEN)
 
-    places = F.sequence(F.lit(1), F.length(value) - 1)
-    return F.aggregate(places, F.lit(0.0), lambda total, i: total + score(i)) / (F.length(value) - 1)
+    pairs = F.greatest(F.length(value) - 1, F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), lambda total, i: total + score(i)) / pairs
 
 
 def with_features(found: DataFrame, words: DataFrame, scores: list[float]) -> DataFrame:
     """Adds the columns FEATURES to candidates."""
-    runs = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    runs = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
     known = words.where(F.col("n") >= DICTIONARY_COUNT).select("word")
     covered = runs.join(known, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known_chars"))
     size = F.length("value")
@@ -120,11 +133,18 @@ def with_features(found: DataFrame, words: DataFrame, scores: list[float]) -> Da
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
-    """Adds ``label``: 1 for values assigned to a credential's name, 0 for paths, addresses and words, else null."""
+    """Adds ``label``: 1 for values assigned to a credential's name, 0 for paths, addresses and words, else null.
+
+    Of the values assigned to such a name, those that only stand for one have
+    label 0, and short ones of nothing but letters or nothing but digits null.
+    """
     named = F.col("before").rlike(_ASSIGNED)
+    clear = (F.col("length") >= 16) | ~F.col("value").rlike(r"^(\p{L}+|\p{N}+)$")
     return found.withColumn(
         "label",
-        F.when(named & (F.col("dictionary") < 0.5), 1.0).when(~named & ((F.col("path") > 0) | (F.col("dictionary") >= 0.5) | (F.col("switches") < 0.05)), 0.0),
+        F.when(named & F.col("value").rlike(_STAND_IN), 0.0)
+        .when(named & clear & (F.col("dictionary") < 0.5), 1.0)
+        .when(~named & ((F.col("path") > 0) | (F.col("dictionary") >= 0.5) | (F.col("switches") < 0.05)), 0.0),
     )
 
 

@@ -80,6 +80,23 @@ def test_names_in_front_of_secrets_are_seen(spark):
     assert all(r["before"] == many[: 17 * r["nth"]][-60:] for r in one.collect()) and one.count() == 200
 
 
+def test_short_and_quoted_secrets_are_found(spark):
+    # made-up passwords
+    texts = {
+        'password = "Winter2024!" here': "Winter2024!", "pwd=a#1, next": "a#1", "{'db_passwd': 'two w0rds, one'}": "two w0rds, one",
+        "http://host.test/?token=ab-12&page=3": "ab-12", "Authorization: Bearer q1.w2": "q1.w2", 'os.environ["API_KEY"] = "é7"': "é7",
+        "MY_LONG_SERVICE_PASSWORD=s3cr&t": "s3cr&t", "author: Someone4": None, "nothing = 'a1!'": None, 'password = ""': None, "pwd: 7": "7",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan(docs)
+    rows = {r["id"]: r for r in found.where("length < 16").collect()}
+    assert {i: rows[i]["value"] if i in rows else None for i in range(len(texts))} == dict(enumerate(texts.values()))
+    clear = [i for i, v in enumerate(texts.values()) if v and v != "7"]
+    assert all(rows[i]["label"] == 1 for i in clear)
+    left = {r["doc_id"]: r["text"] for r in secret_scan.redacted(docs, found.withColumn("is_secret", F.col("label") == 1)).collect()}
+    assert left[0] == 'password = "<SECRET>" here' and left[3] == "http://host.test/?token=<SECRET>&page=3"
+
+
 def test_scan_of_odd_tables(odd_documents, no_documents):
     found = secret_scan.scan(odd_documents)
     assert found.where("is_secret").count() == 0
