@@ -41,8 +41,9 @@ _LONG_RUN = (
 )
 CANDIDATE = f"{_NAMED_VALUE}|{_LONG_RUN}"
 CONTEXT_CHARS = 60
-# A word that occurs this often in the corpus is a dictionary word.
-DICTIONARY_COUNT = 20
+# A dictionary word occurs in this many different texts, and makes up this share of the different words of all texts.
+DICTIONARY_TEXTS = 20
+DICTIONARY_SHARE = 5e-7
 # Labelled findings used to fit the forest; which of them does not depend on their order.
 TRAINING_FINDINGS = 20_000
 TREES = 24
@@ -83,8 +84,9 @@ def candidates(texts: DataFrame) -> DataFrame:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n``: how often each lower-case word of three letters or more occurs in all texts."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    """``word, n``: in how many different texts each lower-case word of three letters or more occurs."""
+    different = texts.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
+    words = different.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     return words.where(F.length("word") >= 3).groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -115,7 +117,8 @@ def _transition(value: Column, scores: list[float]) -> Column:
 def with_features(found: DataFrame, words: DataFrame, scores: list[float]) -> DataFrame:
     """Adds the columns FEATURES to candidates."""
     runs = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
-    known = words.where(F.col("n") >= DICTIONARY_COUNT).select("word")
+    least = max(DICTIONARY_TEXTS, DICTIONARY_SHARE * (words.agg(F.sum("n")).first()[0] or 0))
+    known = words.where(F.col("n") >= least).select("word")
     covered = runs.join(known, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known_chars"))
     size = F.length("value")
     path = F.col("before").rlike(r"[/\\@.]$|://[^\s?#]*$") | F.col("after").rlike(r"^[/\\@]|^\.\w") | F.col("value").rlike("/.*/")

@@ -97,6 +97,12 @@ def test_short_and_quoted_secrets_are_found(spark):
     assert left[0] == 'password = "<SECRET>" here' and left[3] == "http://host.test/?token=<SECRET>&page=3"
 
 
+def test_copies_do_not_make_a_key_a_word(spark):
+    # a made-up key of letters only, in many copies of one text
+    docs = spark.range(30).select(F.col("id").alias("doc_id"), F.lit('token = "qwhzkvbnmtrplkjhgw"').alias("text"))
+    assert secret_scan.scan(docs).where("label = 1 and dictionary = 0 and is_secret").count() == 30
+
+
 def test_scan_of_odd_tables(odd_documents, no_documents):
     found = secret_scan.scan(odd_documents)
     assert found.where("is_secret").count() == 0
