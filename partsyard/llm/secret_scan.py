@@ -92,8 +92,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def transition_scores(words: DataFrame) -> list[float]:
     """Log2 probability of each letter a-z after each other letter in the corpus' words, 676 numbers."""
-    pairs = words.select("n", F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("pair"))
-    counts = {r["pair"]: r["n"] for r in pairs.where(F.col("pair").rlike("^[a-z]{2}$")).groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    pairs = words.select("n", F.explode(F.regexp_extract_all("word", F.lit("(?=([a-z]{2}))"), F.lit(1))).alias("pair"))
+    counts = {r["pair"]: r["n"] for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     letters = "abcdefghijklmnopqrstuvwxyz"
     totals = {a: sum(counts.get(a + b, 0) for b in letters) for a in letters}
     return [
@@ -185,7 +185,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     rows give their findings once.
     """
     texts = keyed_texts(docs)
-    words = materialize(word_counts(texts).where(F.col("n") > 1), "word-counts")
+    words = materialize(word_counts(texts), "word-counts")
     found = materialize(candidates(texts), "secret-candidates")
     found = materialize(rule_labels(with_features(found, words, transition_scores(words))), "secret-features")
     return classified(found, fit_forest(found if labelled is None else labelled))

@@ -103,6 +103,11 @@ def test_copies_do_not_make_a_key_a_word(spark):
     assert secret_scan.scan(docs).where("label = 1 and dictionary = 0 and is_secret").count() == 30
 
 
+def test_words_that_occur_once_count_for_transitions(spark):
+    found = secret_scan.scan(spark.createDataFrame([(1, "some different words, unbelievablylongword")], "doc_id long, text string"))
+    assert found.first()["transition"] > -4
+
+
 def test_scan_of_odd_tables(odd_documents, no_documents):
     found = secret_scan.scan(odd_documents)
     assert found.where("is_secret").count() == 0
