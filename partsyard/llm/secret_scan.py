@@ -28,7 +28,7 @@ _CREDENTIAL = r"(?i:token(?!i[sz])|secret(?!ar)|passw|pwd|api.?key|access.?key|p
 # next parameter of an address, or closing punctuation.  The name and what follows it fit into CONTEXT_CHARS.
 _SCHEME = r"(?i:bearer|basic|token)\s{1,2}"
 _NAMED_VALUE = (
-    r"(?<=[=:]>?\s{0,8}[\"']?|(?i:bearer|basic|token)\s{1,2})"
+    r"(?<=[=:>\s\"'])(?<=[=:]>?\s{0,8}[\"']?|(?i:bearer|basic|token)\s{1,2})"
     rf"(?<={_CREDENTIAL}\w{{0,16}}[\"']?\]?\s{{0,8}}[=:]>?\s{{0,8}}[\"']?(?:{_SCHEME})?)(?!{_SCHEME}\S)"
     r"(?:(?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"
     r"|(?![\"'=>])(?:(?![\"',;.)\]}]*+(?:\s|$)|[&;][\w.-]{1,40}=)\S)++)"
