@@ -47,16 +47,20 @@ def with_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     Of pages with equal html of at least ``min_revisit_bytes`` bytes, the one
     with the largest ``page_id`` keeps the payload and the others refer to it.
     A null html is empty; a page without an id refers to any page with one.
-    Rows that repeat the largest id all keep their payload.
+    Rows that repeat the largest id all keep their payload.  The holders are
+    found without the html, which is joined by page, so that equal pages
+    spread over all tasks.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")
     ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    holders = rows.groupBy("digest").agg(F.max("page_id").alias("holder"))
-    refers = (F.octet_length("html") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("holder"))
-    return rows.join(holders, "digest").select(
-        "page_id", "url", "html", "digest", F.when(refers, F.col("holder")).alias("refers_to")
-    )
+    narrow = rows.select("page_id", "digest", F.octet_length("html").alias("size")).distinct()
+    holders = narrow.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    refers = narrow.join(holders, "digest").where(
+        (F.col("size") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
+    ).select(F.col("page_id").alias("referring"), F.col("digest").alias("referring_digest"), "refers_to")
+    same = F.col("page_id").eqNullSafe(F.col("referring")) & (F.col("digest") == F.col("referring_digest"))
+    return rows.join(refers, same, "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
 def _record(page_id: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None, date: str) -> bytes:

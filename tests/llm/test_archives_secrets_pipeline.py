@@ -33,6 +33,21 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert web_archive.read_archives(none).count() == 0
 
 
+def test_equal_pages_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pages = spark.range(200).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit("<p>same</p>").alias("html"))
+        rows = web_archive.with_revisits(pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r["task"] for r in rows}) > 1 and len(rows) == 200
+    assert {r["refers_to"] for r in rows if r["page_id"] < 199} == {199}
+
+
 def test_broken_archives_are_reported():
     # deliberately damaged records, made up for the test
     record = web_archive._record(1, "u", b"payload", hashlib.sha1(b"payload").hexdigest(), None, "1970-01-01T00:00:00Z")
