@@ -12,12 +12,13 @@ The UDF is narrow (no shuffle); it runs wherever the page rows already are.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from partsyard.functions.html_dom import stage_page
+from partsyard.functions.rules import has_text
 
 _S = T.StringType()
 _B = T.BooleanType()
@@ -97,6 +98,27 @@ def stage(html: Column) -> Column:
     return _stage_pages(html)
 
 
-def with_staged(pages: DataFrame, html_col: str = "html", out: str = "page") -> DataFrame:
-    """Add the staged struct as column ``out`` and drop the raw html."""
-    return pages.withColumn(out, stage(F.col(html_col))).drop(html_col)
+def parse_partitions(spark: SparkSession) -> int:
+    """Tasks for the page parse: the configured shuffle width, at least one a core.
+
+    The parse is the costliest step per byte.  An explicit partition count is
+    not merged away by adaptive coalescing, which would otherwise pack a few MB
+    of compressed pages into a single Python task.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_for_parse(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over :func:`parse_partitions` tasks for the Python parse, at any input size."""
+    return rows.repartition(parse_partitions(rows.sparkSession))
+
+
+def staged_rows(rows: DataFrame) -> DataFrame:
+    """Add byte size, content flag and the staged DOM struct; drop the html."""
+    html = F.col("html")
+    return rows.select(
+        *[c for c in rows.columns if c != "html"],
+        F.coalesce(F.octet_length(html), F.lit(0)).cast("long").alias("bytes"),
+        has_text(html).alias("has_html"),
+        stage(html).alias("page"),
+    ).withColumn("layout", F.when(F.col("has_html"), F.col("page.layout")).otherwise(F.lit("empty")))

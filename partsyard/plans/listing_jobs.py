@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from partsyard.functions import rules as R
 from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.run import LISTING_COLUMNS, ListingRun
+from partsyard.session import scratch_dir
+from partsyard.sources.files import read_json_lines, write_json_lines
 
 
 def application_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +101,6 @@ def record_metrics(
 
 
 def _stored(rows: DataFrame, out: str | None, name: str) -> DataFrame:
-    from partsyard.session import scratch_dir
-
     target = out or scratch_dir(rows.sparkSession, name)
     rows.write.mode("errorifexists").parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
@@ -120,13 +120,13 @@ def listings_full(
 ) -> DataFrame:
     """The whole listing job: 32-column listings of every selected record.
 
-    With ``out_root`` the run also writes listings as JSON lines under the
-    run date, record metrics, run totals and the dead-letter records.
+    Writes listings as JSON lines under the run date, record metrics, run
+    totals and the dead-letter records, and returns the listings read back.
+    They go below ``out_root``, by default a fresh folder beside the checkpoints.
     """
     run = ListingRun(spark, folder, run_ts)
-    if out_root:
-        run.write(out_root, run_date or run_ts[:8])
-    return run.listings
+    paths = run.write(out_root or scratch_dir(spark, "listing-run"), run_date or run_ts[:8])
+    return read_json_lines(spark, paths["listings"], run.listings.schema)
 
 
 def listing_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +180,6 @@ def listings_json_export(
     out_root: str | None = None,
 ) -> DataFrame:
     """Write the listings as JSON lines under a run-date folder and read them back."""
-    from partsyard.session import scratch_dir
-    from partsyard.sources.files import read_json_lines, write_json_lines
-
     root = out_root or scratch_dir(spark, "listings-json")
     path = f"{root.rstrip('/')}/run_date={run_date}"
     write_json_lines(ListingRun(spark, folder, run_ts).listings, path)

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
-from partsyard.plans.pages import kept_yards, last_per_yard, spread_for_parse, staged_pages, staged_rows
+from partsyard.plans.page_store import PageStore
+from partsyard.plans.pages import applications_from, kept_yards, last_per_yard, staged_pages
+from partsyard.session import scratch_dir
 from partsyard.sources import tables
+from partsyard.sources.files import read_json_lines, write_json_lines
 
 _RAW_FIELDS = (
     "has_anchor",
@@ -224,11 +227,9 @@ def interchange_probe(
     """Probe one landed page: its applications and reduced parts, with counts.
 
     Without ``probe_url`` the smallest url whose current page has html is probed.  A url
-    without a landed page or with empty html fails the job.  With output
-    paths the two lists are written as two JSON-lines outputs.
+    without a landed page or with empty html fails the job.  The two lists are
+    written as two JSON-lines outputs, by default fresh ones beside the checkpoints.
     """
-    from partsyard.plans.pages import applications_from
-
     landed = tables.landed_pages(spark, folder)
     if probe_url is None:
         # of each url the latest landing counts, as for the page itself
@@ -238,18 +239,17 @@ def interchange_probe(
     found = one.select("has_html").collect()
     if not found or not found[0]["has_html"]:
         raise ValueError(f"probe page not landed or empty: {probe_url}")
-    apps = applications_from(one)
-    parts = reduced_rows(one)
-    if applications_out or parts_out:
-        from partsyard.sources.files import write_json_lines
-
-        if applications_out:
-            write_json_lines(apps.drop("page_url", "app_pos"), applications_out)
-        if parts_out:
-            write_json_lines(parts.drop("page_url", "row_no"), parts_out)
-    n_apps = apps.agg(F.count(F.lit(1)).alias("n")).select(F.lit("applications").alias("kind"), "n")
-    n_parts = parts.agg(F.count(F.lit(1)).alias("n")).select(F.lit("parts").alias("kind"), "n")
-    return n_apps.unionByName(n_parts)
+    outputs = {
+        "applications": (applications_from(one).drop("page_url", "app_pos"), applications_out),
+        "parts": (reduced_rows(one).drop("page_url", "row_no"), parts_out),
+    }
+    counts = []
+    for kind, (rows, out) in outputs.items():
+        out = out or scratch_dir(spark, f"probe-{kind}")
+        write_json_lines(rows, out)
+        written = read_json_lines(spark, out, rows.schema)
+        counts.append(written.agg(F.count("*").alias("n")).select(F.lit(kind).alias("kind"), "n"))
+    return counts[0].unionByName(counts[1])
 
 
 # ---------------------------------------------------------------- every landing
@@ -257,8 +257,7 @@ def interchange_probe(
 
 def new_listings_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Detail links seen for the first time per UTC fetch day (all landings)."""
-    landed = spread_for_parse(tables.landed_pages(spark, folder))
-    rows = staged_rows(landed.withColumn("day", R.utc_date(F.col("fetched_at"))))
+    rows = PageStore(spark, folder).refresh().landings().withColumn("day", R.utc_date(F.col("fetched_at")))
     ex = raw_listing_rows(rows, keep=("day",)).select(
         "day", F.col("r.link_href").alias("detail_url"), (F.col("layout") == "old").alias("is_old")
     ).filter(F.col("detail_url").isNotNull())

@@ -1,17 +1,11 @@
 """Landed pages: current versions, staged DOM facts and page-level views.
 
-A URL may land several times.  Its *current* row is the one with the
-latest ``fetched_at`` (ties: greatest html).  Picking it is one
-aggregation on ``url`` (``max`` over ``struct(fetched_at, html)``); its
-map-side partial step already collapses exact repeats.  Views that only
-need to know whether the current row has content never move the html:
-among the rows at the latest time the greatest html is non-empty exactly
-when any of them is, so ``max(struct(fetched_at, has_html))`` answers it.
-
-The staged page table (one Arrow UDF call per current page, see
-``partsyard.operators.extract``) feeds every listing job.  Jobs that read
-it more than once write it once as Parquet into the shared checkpoint
-folder and read it back, so the parse runs once and lineage is cut.
+A URL may land several times.  Its *current* row is the one with the latest
+``fetched_at`` (ties: greatest html).  Views of page content read the parsed
+pages of :mod:`partsyard.plans.page_store`.  Views that only need to know
+whether the current row has content never parse: among the rows at the latest
+time the greatest html is non-empty exactly when any of them is, so
+``max(struct(fetched_at, has_html))`` answers it.
 """
 
 from __future__ import annotations
@@ -20,103 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
-from partsyard.operators.extract import stage
+from partsyard.plans.page_store import PageStore
 from partsyard.sources import tables
 
-FILTER_BITS = 1 << 27
 
-
-def parse_partitions(spark: SparkSession) -> int:
-    """Partitions for the shuffle in front of the page parse.
-
-    The parse is the costliest step per byte, so it keeps the configured
-    shuffle width (at least one task per core): an explicit partition count
-    is not merged away by adaptive coalescing, which would otherwise pack a
-    few MB of compressed pages into a single Python task.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def current_rows(landed: DataFrame) -> DataFrame:
-    """One row per url: its current html and fetch time, and how often it landed.
-
-    Rows are hash-partitioned on ``url`` once; the aggregation reuses that
-    partitioning, so the html crosses the network once.
-    """
-    by_url = landed.repartition(parse_partitions(landed.sparkSession), "url")
-    cur = by_url.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "html")).alias("c"),
-        F.count(F.lit(1)).alias("n_fetches"),
-    )
-    return cur.select("url", F.col("c.fetched_at").alias("fetched_at"), F.col("c.html").alias("html"), "n_fetches")
-
-
-def spread_for_parse(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over :func:`parse_partitions` tasks for the Python parse, at any input size."""
-    return rows.repartition(parse_partitions(rows.sparkSession))
-
-
-def staged_rows(rows: DataFrame) -> DataFrame:
-    """Add byte size, content flag and the staged DOM struct; drop the html."""
-    html = F.col("html")
-    return rows.select(
-        *[c for c in rows.columns if c != "html"],
-        F.coalesce(F.octet_length(html), F.lit(0)).cast("long").alias("bytes"),
-        R.has_text(html).alias("has_html"),
-        stage(html).alias("page"),
-    ).withColumn(
-        "layout", F.when(F.col("has_html"), F.col("page.layout")).otherwise(F.lit("empty"))
-    )
-
-
-def staged_pages(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
-    """Current page of every landed url with its staged DOM facts.
-
-    ``materialize=True`` writes the result once as Parquet under the shared
-    checkpoint folder for jobs that read it several times, so the parse
-    runs once and later readers prune columns.
-    """
-    return _stage(tables.landed_pages(spark, folder), materialize)
-
-
-def staged_pages_of(spark: SparkSession, folder: str, urls: DataFrame, materialize: bool = False) -> DataFrame:
-    """Current pages of the urls in ``urls`` only, staged.
-
-    The semi join runs before the parse, so the Python step only sees the
-    pages a job needs.  All landings of a url are kept or dropped together,
-    so the current row of each kept url is the same as over all pages.
-    ``urls`` is read twice.
-    """
-    landed = likely_among(tables.landed_pages(spark, folder), urls).join(urls.select("url"), "url", "left_semi")
-    return _stage(landed, materialize)
-
-
-def likely_among(rows: DataFrame, urls: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose url is not in ``urls``; no wanted row is lost.
-
-    Drops rows where they are read, so that the html of pages nobody asked
-    for does not cross the network in the exact join that follows.  The urls
-    mark FILTER_BITS bits, which makes 16 MB to broadcast for any number of them.
-    """
-    slot = F.pmod(F.xxhash64("url"), F.lit(FILTER_BITS))
-    bits = urls.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.call_function("getbit", byte, (at % 8).cast("int")) == 1
-    # a semi join, because Catalyst moves a later semi join below an inner one
-    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("part")) & marked, "left_semi")
-
-
-def _stage(landed: DataFrame, materialize: bool) -> DataFrame:
-    pages = staged_rows(current_rows(landed))
-    if materialize:
-        from partsyard.session import materialize as write_once
-
-        pages = write_once(pages, "staged-pages")
-    return pages
+def staged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Current page of every landed url with its staged DOM facts."""
+    return PageStore(spark, folder).refresh().current()
 
 
 # ---------------------------------------------------------------- page views
@@ -165,7 +69,7 @@ def page_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_layout_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows per UTC day and layout, repeats included, with their bytes."""
-    rows = staged_rows(spread_for_parse(tables.landed_pages(spark, folder)))
+    rows = PageStore(spark, folder).refresh().landings()
     return rows.groupBy(R.utc_date(F.col("fetched_at")).alias("day"), "layout").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("bytes").cast("long").alias("bytes")
     )

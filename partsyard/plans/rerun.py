@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
-from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.run import LISTING_COLUMNS, ListingRun
 from partsyard.plans.targets import listing_records
 from partsyard.session import materialize, scratch_dir
 from partsyard.sources import tables
 
+RERUN_TS = "20260331000000"
+
 # The columns of a stored listing: those of a run without its place on the page.
 PART_COLUMNS = [c for c in LISTING_COLUMNS if c not in ("line_no", "page_url", "row_no")]
 
@@ -52,7 +53,7 @@ def listings_rerun(
     spark: SparkSession,
     folder: str,
     run_date: dt.date | None = None,
-    run_ts: str = DEFAULT_RUN_TS,
+    run_ts: str = RERUN_TS,
     results_out: str | None = None,
 ) -> DataFrame:
     """Listings of every selected record: stored ones of the run date as they are, the others extracted now.

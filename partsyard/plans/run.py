@@ -11,11 +11,8 @@ the individual jobs:
 * records whose pages break extraction (dead letters);
 * record metrics, run totals and the listings themselves.
 
-Only the pages the run needs are parsed, in two steps: the base page of
-every record (for its applications), then the pages of every target, chosen
-on URLs before the parse.  Each step's staged pages are written once to the
-shared checkpoint folder (they feed applications, page runs and listing
-rows).  Every other step is a join or aggregation keyed on
+Pages come parsed from :mod:`partsyard.plans.page_store`, chosen by URL.
+Every other step is a join or aggregation keyed on
 a URL, a target or a record, so each shuffle is bounded by the size of one
 key's group: a page has a bounded number of applications and rows, and a
 target at most 1000 pages.
@@ -31,10 +28,11 @@ from pyspark.sql import functions as F
 from partsyard.functions import rules as R
 from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.listings import listings_of_pages
-from partsyard.plans.pages import applications_from, error_reason, listing_count_expr, staged_pages_of, strict_only
+from partsyard.plans.page_store import PageStore
+from partsyard.plans.pages import applications_from, error_reason, listing_count_expr, strict_only
 from partsyard.plans.targets import listing_records
 from partsyard.session import materialize
-from partsyard.sources import tables
+from partsyard.sources.files import read_json_lines, write_json_lines
 
 MAX_PAGES = 1000
 
@@ -104,28 +102,24 @@ class ListingRun:
             records = records.join(self.finished.select("record_key"), "record_key", "left_anti").select(*records.columns)
         return materialize(records, "listing-records")
 
+    @cached_property
+    def store(self) -> PageStore:
+        return PageStore(self.spark, self.folder).refresh()
+
     @cached_property
     def base_pages(self) -> DataFrame:
         """Staged current page of every record URL (their application facets)."""
-        urls = self.records.select("url")
-        return staged_pages_of(self.spark, self.folder, urls, materialize=True)
+        return self.store.current(self.records.select("url", R.base_url_of(F.col("url")).alias("base_url")))
 
     @cached_property
     def pages(self) -> DataFrame:
-        """Staged pages the run reads: record base pages plus every target's pages.
+        """Staged current pages of every target, written once: counts, page runs and listings read them.
 
-        Which pages a target owns is decided on URLs alone (page 1 is the
-        target URL, page n its base URL plus a page suffix), so pages of
-        unselected records and unmatched applications are never parsed.
+        Page 1 of a target is the target URL, page n its URL plus a page suffix.
         """
-        # Semi joins ignore duplicates, so neither side needs de-duplicating.
-        landed = tables.landed_pages(self.spark, self.folder, with_html=False).select("url")
-        t = self.targets.select("target_url")
-        by_base = landed.join(t, R.base_url_of(landed["url"]) == t["target_url"], "left_semi")
-        exact = landed.join(t, landed["url"] == t["target_url"], "left_semi")
-        need = by_base.unionByName(exact).join(self.base_pages.select("url"), "url", "left_anti")
-        rest = staged_pages_of(self.spark, self.folder, materialize(need, "needed-urls"), materialize=True)
-        return self.base_pages.unionByName(rest)
+        target = F.col("target_url")
+        bases = self.targets.select(F.explode(F.array(target, R.base_url_of(target))).alias("base_url"))
+        return materialize(self.store.current(bases), "target-pages")
 
     @cached_property
     def page_info(self) -> DataFrame:
@@ -250,7 +244,7 @@ class ListingRun:
         A target's page 1 is its URL itself; page n > 1 is the URL plus
         ``&currentpage=n``.  ``considered`` marks pages whose predecessors
         all yielded listings (the run reached them); ``kept`` marks those
-        that yield listings themselves.
+        that yield listings themselves.  Written once, without page content.
         """
         t = self.targets.select(*TARGET_KEY, "target_url")
         info = self.page_info
@@ -277,7 +271,7 @@ class ListingRun:
         before = Window.partitionBy(*TARGET_KEY).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.coalesce(F.sum(good).over(before), F.lit(0))
         flagged = pages.withColumn("considered", prior == F.col("page_no") - 1)
-        return flagged.withColumn("kept", F.col("considered") & (good == 1))
+        return materialize(flagged.withColumn("kept", F.col("considered") & (good == 1)), "target-page-flags")
 
     @cached_property
     def page_prefix(self) -> DataFrame:
@@ -383,39 +377,31 @@ class ListingRun:
 
     @cached_property
     def run_totals(self) -> DataFrame:
-        """One row: listings, pages and bytes of the run (one global aggregation)."""
-        zero = F.lit(0).cast("long")
-        per_listing = self.listings.select(F.lit(1).cast("long").alias("p"), zero.alias("pg"), zero.alias("b"))
-        per_record = self.record_metrics.select(
-            zero.alias("p"), F.col("pages_scraped").cast("long").alias("pg"), F.col("total_bytes").alias("b")
-        )
-        totals = per_listing.unionByName(per_record).agg(
-            F.coalesce(F.sum("p"), zero).alias("parts"),
-            F.coalesce(F.sum("pg"), zero).alias("total_pages"),
-            F.coalesce(F.sum("b"), zero).alias("total_bytes"),
-        )
-        return totals.select(
-            "parts",
-            "total_pages",
-            "total_bytes",
-            F.coalesce(F.col("total_bytes") / F.nullif(F.col("total_pages"), zero), zero).cast("long").alias("avg_page_size"),
-        )
+        return totals(self.listings, self.record_metrics)
 
     # ------------------------------------------------------------ outputs
 
-    def write(self, out_root: str, run_date: str) -> dict:
-        """Write listings (JSON lines under the run date), metrics, totals, dead letters."""
-        from partsyard.sources.files import write_json_lines
-
-        root = out_root.rstrip("/")
-        paths = {
-            "listings": f"{root}/listings/run_date={run_date}",
-            "record_metrics": f"{root}/record_metrics/run_date={run_date}",
-            "run_totals": f"{root}/run_totals/run_date={run_date}",
-            "dead_letter": f"{root}/dead_letter/run_date={run_date}",
-        }
+    def write(self, out_root: str, run_date: str) -> dict[str, str]:
+        """Write listings (JSON lines under the run date), metrics, totals and dead letters; returns their paths."""
+        names = ("listings", "record_metrics", "run_totals", "dead_letter")
+        paths = {name: f"{out_root.rstrip('/')}/{name}/run_date={run_date}" for name in names}
         write_json_lines(self.listings, paths["listings"])
-        self.record_metrics.write.mode("errorifexists").parquet(paths["record_metrics"])
-        self.run_totals.write.mode("errorifexists").parquet(paths["run_totals"])
-        self.failed.write.mode("errorifexists").parquet(paths["dead_letter"])
+        self.record_metrics.write.parquet(paths["record_metrics"])
+        self.failed.write.parquet(paths["dead_letter"])
+        listings = read_json_lines(self.spark, paths["listings"], self.listings.schema)
+        totals(listings, self.spark.read.parquet(paths["record_metrics"])).write.parquet(paths["run_totals"])
         return paths
+
+
+def totals(listings: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row: listings, pages and bytes of a run (one global aggregation)."""
+    zero = F.lit(0).cast("long")
+    per_listing = listings.select(F.lit(1).cast("long").alias("p"), zero.alias("pg"), zero.alias("b"))
+    per_record = metrics.select(zero.alias("p"), F.col("pages_scraped").cast("long").alias("pg"), F.col("total_bytes").alias("b"))
+    summed = per_listing.unionByName(per_record).agg(
+        F.coalesce(F.sum("p"), zero).alias("parts"),
+        F.coalesce(F.sum("pg"), zero).alias("total_pages"),
+        F.coalesce(F.sum("b"), zero).alias("total_bytes"),
+    )
+    average = F.coalesce(F.col("total_bytes") / F.nullif(F.col("total_pages"), zero), zero).cast("long")
+    return summed.select("parts", "total_pages", "total_bytes", average.alias("avg_page_size"))

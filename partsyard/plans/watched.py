@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from partsyard.functions import rules as R
 from partsyard.plans.analytics import price_value
 from partsyard.plans.listings import listings_of_pages
-from partsyard.plans.pages import parse_partitions, staged_rows
+from partsyard.operators.extract import parse_partitions, staged_rows
 from partsyard.session import materialize
 from partsyard.sources import tables
 

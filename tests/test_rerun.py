@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from partsyard.plans import listing_jobs, pages, rerun
+from partsyard.plans import listing_jobs, rerun
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,8 @@ def test_stored_records_keep_their_listings(spark, folder, tmp_path):
                 want[line_no, "cache", *(_plain(part[c]) for c in rerun.PART_COLUMNS)] += 1
     for row in listing_jobs.listings_full(spark, folder).collect():
         if metrics[row["line_no"]]["record_key"] not in latest:
-            want[row["line_no"], "computed", *(_plain(row[c]) for c in rerun.PART_COLUMNS)] += 1
+            part = row.asDict() | {"run_timestamp": "20260331000000"}
+            want[row["line_no"], "computed", *(_plain(part[c]) for c in rerun.PART_COLUMNS)] += 1
     got = rerun.listings_rerun(spark, folder, results_out=str(tmp_path / "runs"))
     assert got.columns == ["line_no", "source", *rerun.PART_COLUMNS]
     assert Counter(tuple(map(_plain, r)) for r in got.collect()) == want
@@ -45,25 +46,3 @@ def test_stored_records_keep_their_listings(spark, folder, tmp_path):
     written = {r["line_no"] for r in spark.read.parquet(str(tmp_path / "runs")).collect()}
     failed = {r["line_no"] for r in listing_jobs.listings_failed_records(spark, folder).collect()}
     assert written == {n for n, m in metrics.items() if m["record_key"] not in latest} - failed
-
-
-def test_likely_among_keeps_every_wanted_row_and_drops_the_others(spark):
-    rows = spark.range(20_000).selectExpr("concat('u', id) as url", "id")
-    wanted = rows.where("id % 10 = 0").select("url")
-    kept = {r["id"] for r in pages.likely_among(rows, wanted).collect()}
-    assert {i for i in range(0, 20_000, 10)} <= kept and len(kept) < 2_050
-    assert pages.likely_among(rows, wanted.limit(0)).count() == 0
-
-
-def test_unwanted_pages_are_dropped_before_the_html_is_shuffled(spark, folder):
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        urls = spark.read.parquet(f"{folder}/landed_pages.parquet").select("url")
-        plan = pages.staged_pages_of(spark, folder, urls)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    lines = plan.splitlines()
-    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "html" in line)
-    above = [line for line in lines[:scan] if "Exchange hashpartitioning(url" in line or "BroadcastHashJoin" in line]
-    assert "BroadcastHashJoin" in above[-1]
