@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.functions.rules import catalog_url, has_text, named_struct
-from partsyard.session import materialize
+from partsyard.session import materialize, scratch_dir
 from partsyard.sources import tables
+from partsyard.sources.files import (
+    LINK_SCHEMA,
+    read_combined_links,
+    read_links_csv,
+    write_combined_links,
+    write_links_csv,
+    write_links_csv_by_year,
+    write_marker,
+)
+from partsyard.sources.snapshots import Snapshots
 
 DEFAULT_SITE = "https://parts.example.test"
 DEFAULT_RUN_TS = "20260301000000"
@@ -102,9 +112,6 @@ def catalog_links_by_year(
     The folders lie under ``out``, by default a fresh folder beside the
     checkpoints; the newest year is written first.
     """
-    from partsyard.session import scratch_dir
-    from partsyard.sources.files import read_links_csv, write_links_csv_by_year
-
     links = _links(spark, folder, site, run_ts, lambda y: y.between(2006, 2013)).select(*LINK_COLUMNS)
     target = out or scratch_dir(spark, "links-by-year")
     write_links_csv_by_year(links, target)
@@ -116,9 +123,6 @@ def combined_links_build(spark: SparkSession, folder: str, out: str | None = Non
 
     A line without a catalog link gets the flag 'false' and an empty url.
     """
-    from partsyard.session import scratch_dir
-    from partsyard.sources.files import read_combined_links, write_combined_links
-
     names = {"year": "year", "manufacturer": "make", "model_name": "model", "part_slug": "part_slug"}
     links = catalog_links(spark, folder, site=site).where("url <> ''")
     links = links.select(F.col("url"), *[F.col(c).alias(n) for n, c in names.items()]).dropDuplicates(list(names))
@@ -164,29 +168,65 @@ def _resumed_options(spark, folder) -> DataFrame:
     return opts.filter(resume_filter(marker_year, marker_make))
 
 
+def _slice_ends(sizes: list[tuple[int, str, int]], slices: int) -> list[tuple[int, str]]:
+    """The last (year, make) of each slice; slices hold whole makes and about as many models each."""
+    ends, models, total = [], 0, sum(n for *_, n in sizes)
+    for year, make, n in sizes:
+        models += n
+        if models * slices >= total * (len(ends) + 1):
+            ends.append((year, make))
+    return ends
+
+
 def catalog_links_resume(
     spark: SparkSession,
     folder: str,
     run_ts: str = DEFAULT_RUN_TS,
     site: str = DEFAULT_SITE,
-    links_out: str | None = None,
-    marker_out: str | None = None,
+    out: str | None = None,
+    slices: int = 8,
 ) -> DataFrame:
-    """Catalog links of a walk restarted after the slices the marker says are done.
-
-    With ``links_out`` the rows are appended to the existing links output
-    in one committed write, after which the marker at ``marker_out`` is
-    cleared (the whole walk finished).
+    """Catalog links of a walk restarted after the slices the stored marker says are done.
+
+    The walk goes through years and makes in ascending order, in ``slices``
+    steps.  Each step adds its links to the CSV output at ``out`` (by default a
+    fresh folder beside the checkpoints) and stores its last (year, make) in
+    one commit, so a walk that was stopped goes on from there when it is run
+    again.  The marker is cleared at the end; the next run then adds a new
+    walk to the output.  Returns the links of this walk.
     """
-    links = expand_options(_resumed_options(spark, folder), site, run_ts).select(*LINK_COLUMNS)
-    if links_out is None:
-        return links
-    from partsyard.sources.files import append_links_csv, write_marker
-
-    append_links_csv(links, links_out)
-    if marker_out is not None:
-        write_marker(resume_marker_update(spark, folder, finished=True), marker_out)
-    return links
+    snapshots = Snapshots(spark, out or scratch_dir(spark, "catalog-walk"))
+    number, state = snapshots.latest()
+    if not state.get("marker"):
+        state = {"folders": state.get("folders", []), "walk": []}
+    place = F.struct(year_int("year").alias("year"), F.lower("make").alias("make"))
+
+    def at(marker) -> "F.Column":
+        return F.struct(F.lit(marker[0]).alias("year"), F.lit(marker[1]).alias("make"))
+
+    def commit(changes: dict) -> dict:
+        if not snapshots.commit(number, state | changes):
+            raise RuntimeError(f"another walk is writing to {snapshots.root}")
+        return state | changes
+
+    options = _resumed_options(spark, folder)
+    if state.get("marker"):
+        options = options.where(place > at(state["marker"]))
+    # One row a year and make: bounded by the catalog's dropdowns, not by its models.
+    sizes = options.groupBy(place.alias("place")).count().orderBy("place").collect()
+    for end in _slice_ends([(*r["place"], r["count"]) for r in sizes], slices):
+        due = options.where(place <= at(end))
+        if state.get("marker"):
+            due = due.where(place > at(state["marker"]))
+        links = snapshots.new_folder("links")
+        write_links_csv(expand_options(due, site, run_ts), snapshots.path(links))
+        number += 1
+        state = commit({"folders": [*state["folders"], links], "walk": [*state["walk"], links], "marker": end})
+    number += 1
+    state = commit({"marker": None})
+    if not state["walk"]:
+        return spark.createDataFrame([], LINK_SCHEMA)
+    return read_links_csv(spark, [snapshots.path(name) for name in state["walk"]])
 
 
 def resume_marker_update(spark: SparkSession, folder: str, finished: bool = False) -> DataFrame:
@@ -220,9 +260,6 @@ def store_resume_marker(spark: SparkSession, folder: str, out: str | None = None
 
     It replaces the file ``out``, by default a fresh one beside the checkpoints.
     """
-    from partsyard.session import scratch_dir
-    from partsyard.sources.files import write_marker
-
     target = out or scratch_dir(spark, "resume-marker")
     write_marker(resume_marker_update(spark, folder), target)
     return spark.read.parquet(target)
@@ -373,9 +410,6 @@ def links_csv_export(
     site: str = DEFAULT_SITE,
 ) -> DataFrame:
     """Write catalog links as header CSV to a fresh folder and read them back by name."""
-    from partsyard.session import scratch_dir
-    from partsyard.sources.files import read_links_csv, write_links_csv
-
     target = out or scratch_dir(spark, "catalog-links-csv")
     write_links_csv(catalog_links(spark, folder, run_ts, site), target)
     return read_links_csv(spark, target).select(*LINK_COLUMNS)

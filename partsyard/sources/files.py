@@ -31,9 +31,9 @@ LINK_SCHEMA = T.StructType(
 )
 
 
-def _csv_writer(df: DataFrame, mode: str):
+def _csv_writer(df: DataFrame):
     return (
-        df.write.mode(mode)
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -43,13 +43,9 @@ def _csv_writer(df: DataFrame, mode: str):
     )
 
 
-def write_links_csv(links: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_links_csv(links: DataFrame, path: str) -> None:
     """Catalog links as UTF-8 header CSV with the eight link columns in order."""
-    _csv_writer(links.select(*LINK_SCHEMA.fieldNames()), mode).csv(path)
-
-
-def append_links_csv(links: DataFrame, path: str) -> None:
-    write_links_csv(links, path, mode="append")
+    _csv_writer(links.select(*LINK_SCHEMA.fieldNames())).csv(path)
 
 
 def write_links_csv_by_year(links: DataFrame, path: str) -> None:
@@ -63,7 +59,7 @@ def write_links_csv_by_year(links: DataFrame, path: str) -> None:
         write_links_csv(links.where(F.col("year") == year), f"{path}/model_year={year}")
 
 
-def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Header CSV with every column as text, bound by header name."""
     return (
         spark.read.option("header", True)
@@ -77,7 +73,7 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_links_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_links_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     df = read_csv_by_header(spark, path)
     present = set(df.columns)
     return df.select(
@@ -120,7 +116,7 @@ def write_marker(marker: DataFrame, path: str) -> None:
 
 def write_combined_links(rows: DataFrame, path: str) -> None:
     """Link table rows as header CSV in ``line_no`` order, without that column."""
-    _csv_writer(rows.orderBy("line_no").drop("line_no"), "errorifexists").csv(path)
+    _csv_writer(rows.orderBy("line_no").drop("line_no")).csv(path)
 
 
 def read_combined_links(spark: SparkSession, path: str) -> DataFrame:

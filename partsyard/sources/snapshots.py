@@ -47,6 +47,10 @@ class Snapshots:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def inside(self, name: str) -> list[str]:
+        """Names of the files and folders in one of the root's folders."""
+        return [s.getPath().getName() for s in self._files.listStatus(self._hadoop.Path(self.path(name)))]
+
     def commit(self, number: int, content: dict[str, Any]) -> bool:
         """Makes ``content`` the snapshot ``number``; False if another writer has taken that number.
 
