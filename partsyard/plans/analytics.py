@@ -16,6 +16,7 @@ from partsyard.functions import rules as R
 from partsyard.operators.components import connected_components
 from partsyard.operators.ranking import top_k_per_group
 from partsyard.plans.run import ListingRun
+from partsyard.session import materialize
 
 _DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 
@@ -55,6 +56,39 @@ def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def seller_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``seller_id`` for all spellings of a seller in the seller directory."""
+    key = ["seller", "seller_city", "seller_state", "seller_phone"]
+    return same_sellers(_listings(spark, folder).filter(F.col("seller").isNotNull()).select(*key).distinct())
+
+
+def same_sellers(sellers: DataFrame) -> DataFrame:
+    """Adds ``seller_id``, equal for rows that are one seller.
+
+    Rows are one seller if they share a phone number and their names are equal
+    or a typing error apart, or if they share name and city.  Case, spaces and
+    punctuation do not count.  Names one character apart become equal when one
+    or both lose a character, so rows meet under such shortened names, and no
+    two of them are compared.
+    """
+    plain = {c: F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "") for c in ("seller", "seller_city")}
+    rows = sellers.select(
+        "*",
+        F.to_json(F.struct(*sellers.columns), {"ignoreNullFields": "false"}).alias("node"),
+        plain["seller"].alias("name"),
+        F.nullif(plain["seller_city"], F.lit("")).alias("city"),
+        F.nullif(F.regexp_replace("seller_phone", r"[^0-9]", ""), F.lit("")).alias("phone"),
+    )
+    rows = materialize(rows, "sellers")
+    places = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    shorter = F.transform(places, lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
+    by_phone = rows.filter(F.col("phone").isNotNull()).select("node", F.lit("phone"), "phone", F.explode(F.array_append(shorter, F.col("name"))))
+    by_city = rows.filter(F.col("city").isNotNull() & (F.col("name") != "")).select("node", F.lit("city"), "city", "name")
+    shared = by_phone.union(by_city).toDF("node", "kind", "value", "name")
+    groups = connected_components(rows.select("node"), shared.select("node", F.struct("kind", "value", "name").alias("item")))
+    return rows.join(groups, "node").select(*sellers.columns, F.md5("component").alias("seller_id"))
+
+
 def _null_safe(left: DataFrame, right: DataFrame, key: list[str]):
     cond = None
     for c in key:

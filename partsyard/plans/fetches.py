@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
+from partsyard.plans.page_store import PageStore
 from partsyard.sources import tables
 
 
@@ -53,3 +54,23 @@ def fetch_page_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         F.col("fetched").isNull(), F.lit("landed_not_logged")
     )
     return both.select("url", issue.alias("issue")).filter(F.col("issue").isNotNull())
+
+
+def page_fetch_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """The fetch that delivered each landed page, and how many of its bytes are missing.
+
+    That is the latest successful fetch of the url that began by the time the
+    page landed.  Pages and fetches of a url are put in one order of time, and
+    each page takes the last fetch before it: no pairs are formed.
+    """
+    log = tables.fetch_log(spark, folder).filter(F.col("http_status") == 200)
+    fetches = log.select("url", F.col("started_at").alias("at"), F.struct("fetch_id", "started_at", "attempt", "bytes_received").alias("fetch"))
+    pages = PageStore(spark, folder).refresh().sizes().withColumn("at", F.col("fetched_at"))
+    events = fetches.unionByName(pages, allowMissingColumns=True)
+    # fetches come before pages of the same time
+    order = [F.col("at"), F.col("fetch").isNull(), F.col("fetch.attempt"), F.col("fetch.fetch_id")]
+    so_far = Window.partitionBy("url").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = events.withColumn("by", F.last("fetch", ignorenulls=True).over(so_far)).filter(F.col("fetched_at").isNotNull())
+    return traced.select(
+        "url", "fetched_at", "by.fetch_id", "by.started_at", "by.attempt", (F.col("by.bytes_received") - F.col("bytes")).alias("missing_bytes")
+    )

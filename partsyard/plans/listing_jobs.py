@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from partsyard.functions import rules as R
 from partsyard.plans.catalog import DEFAULT_RUN_TS
 from partsyard.plans.run import LISTING_COLUMNS, ListingRun
-from partsyard.session import scratch_dir
+from partsyard.session import materialize, scratch_dir
 from partsyard.sources.files import read_json_lines, write_json_lines
 
 
@@ -27,6 +27,34 @@ def application_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return ListingRun(spark, folder).application_unmatched
 
 
+def closest_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The application most like the description of each record that matches none, and what it would bring.
+
+    Likeness is the share of words that both texts have, of the words in
+    either.  ``listings`` counts those of the application's page run.
+    """
+    run = ListingRun(spark, folder)
+
+    def words(text: str) -> F.Column:
+        return F.array_distinct(F.filter(F.split(R.norm_text(F.col(text)), r"[ ,()]+"), lambda w: w != ""))
+
+    unmatched = materialize(run.application_unmatched.select("line_no", "record_key", "ic_description"), "unmatched-records")
+    pairs = run.record_apps.drop("record_key", "ic_description").join(unmatched, "line_no")
+    pairs = pairs.withColumn("a", words("ic_description")).withColumn("b", words("application_text"))
+    either = F.size(F.array_union("a", "b"))
+    alike = F.when(either > 0, F.size(F.array_intersect("a", "b")) / either).otherwise(0.0)
+    fields = ["app_pos", "application_text", "application_id", "application_url"]
+    best = F.max(F.struct(alike.alias("similarity"), (-F.col("app_pos")).alias("first"), *fields)).alias("best")
+    found = pairs.groupBy("line_no").agg(best).select("line_no", "best.*").filter(F.col("similarity") > 0)
+    found = materialize(found.drop("first"), "closest-applications")
+    run.targets = found.withColumn("target_url", F.col("application_url"))
+    listings = run.page_prefix.groupBy("line_no").agg(F.sum("n_listings").alias("listings"))
+    return unmatched.join(found, "line_no", "left").join(listings, "line_no", "left").select(
+        "line_no", "record_key", "ic_description", *fields,
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"), F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
+    )
+
+
 def scrape_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Paginated targets of every selected record."""
     return ListingRun(spark, folder).targets.select(

@@ -130,13 +130,21 @@ class PageStore:
         """Every landed row, repeats included, with its parsed fields."""
         return self._rows(self.state).drop("batch", "html_key")
 
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those whose html is not the greatest of their url and time."""
+        if not self.state["ties"]:
+            return rows
+        ties = self.spark.read.parquet(self.snapshots.path(self.state["ties"]))
+        return rows.join(ties, ["url", "fetched_at"], "left").where("greatest is null or greatest = html_key")
+
+    def sizes(self) -> DataFrame:
+        """``url, fetched_at, bytes``: the different landings of each url and their size."""
+        return self._settled(self._rows(self.state)).groupBy("base_url", "url", "fetched_at").agg(F.first("bytes").alias("bytes")).drop("base_url")
+
     def current(self, wanted: DataFrame | None = None) -> DataFrame:
         """The latest landing of each url, or only of those whose ``base_url`` (and ``url``) are in ``wanted``."""
         rows = self._rows(self.state)
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "left_semi")
-        if self.state["ties"]:
-            ties = self.spark.read.parquet(self.snapshots.path(self.state["ties"]))
-            rows = rows.join(ties, ["url", "fetched_at"], "left").where("greatest is null or greatest = html_key")
-        latest = rows.groupBy("base_url", "url").agg(F.max_by(F.struct(*_FACTS), "fetched_at").alias("now"))
+        latest = self._settled(rows).groupBy("base_url", "url").agg(F.max_by(F.struct(*_FACTS), "fetched_at").alias("now"))
         return latest.select("url", "now.*")

@@ -79,6 +79,44 @@ def _inventory(items: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def markdown_before_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the price of each item that disappeared had fallen since it was first offered.
+
+    An item that came back in between is one item with its whole history.
+    """
+    items = materialize(watched_items(spark, folder), "watched-items")
+    time = F.col("fetched_at")
+    traits = items.groupBy("detail_url").agg(
+        F.min(F.when(F.col("price").isNotNull(), F.struct(time, "price")))["price"].alias("first_price"),
+        F.min(F.when(F.col("yard_id").isNotNull(), F.struct((-F.unix_micros(time)).alias("age"), "yard_id")))["yard_id"].alias("yard_id"),
+    )
+    gone = _inventory(items, fetches(spark, folder)).filter(F.col("status") == "gone").join(traits, "detail_url")
+    markdown = F.col("first_price") - F.col("last_price")
+    return gone.select(
+        "detail_url", "yard_id", "first_seen", "last_seen", "first_price", "last_price",
+        markdown.alias("markdown"), (markdown / F.nullif(F.col("first_price"), F.lit(0.0))).alias("markdown_share"),
+    )
+
+
+def sale_time_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """For each part name and number of days: the share of items estimated to be still on offer after them.
+
+    Kaplan-Meier estimate: items that are still listed count as long as they
+    have been watched, so slow sellers are not left out.
+    """
+    items = materialize(watched_items(spark, folder, "part_name"), "watched-items")
+    latest = F.min(F.struct((-F.unix_micros("fetched_at")).alias("age"), F.col("part_name").isNull().alias("none"), "part_name"))
+    names = items.groupBy("detail_url").agg(latest["part_name"].alias("part_name"))
+    days = F.floor((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(86_400_000_000)).cast("int")
+    offered = _inventory(items, fetches(spark, folder)).join(names, "detail_url").groupBy("part_name", days.alias("days"))
+    # one row for each part name and number of days
+    counts = offered.agg(F.count("*").alias("items"), F.count_if(F.col("status") == "gone").alias("sold"))
+    at_risk = F.sum("items").over(Window.partitionBy("part_name").orderBy(F.desc("days")))
+    curve = counts.withColumn("at_risk", at_risk)
+    stayed = F.product(1 - F.col("sold") / F.col("at_risk")).over(Window.partitionBy("part_name").orderBy("days"))
+    return curve.withColumn("still_listed", stayed).filter(F.col("sold") > 0).select("part_name", "days", "at_risk", "sold", "still_listed")
+
+
 def fair_price_estimates(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """What each priced item should cost by its part, grade and mileage, to spot under- and overpriced offers.
 

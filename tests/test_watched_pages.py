@@ -55,6 +55,24 @@ def test_turnover(spark, folder):
     assert {r["day"].day: (r["appeared"], r["disappeared"]) for r in rows} == {1: (1, 1), 3: (0, 2), 4: (1, 0)}
 
 
+def test_markdown_of_items_that_disappeared(spark, tmp_path):
+    def shown(*items):
+        return page(new_table([new_row(price, item=i) for i, price in items]))
+
+    rows = [
+        (A, shown((1, "$ 100"), (2, "$ 80"), (3, "Call"), (5, "$ 9")), ts(1)),
+        (A, shown((2, "$ 85"), (5, "$ 9")), ts(3)),
+        (A, shown((1, "$ 75"), (2, "$ 60"), (5, "$ 9")), ts(5)),  # item 1 is back
+        (A, shown((5, "$ 5")), ts(9)),
+    ]
+    write_table(spark, str(tmp_path), "watched_pages", rows, LANDED)
+    got = {r[0].removeprefix(ITEM): (r["first_price"], r["last_price"], r["markdown"], r["markdown_share"]) for r in watched.markdown_before_sale(spark, str(tmp_path)).collect()}
+    assert got == {"1": (100.0, 75.0, 25.0, 0.25), "2": (80.0, 60.0, 20.0, 0.25), "3": (None, None, None, None)}
+    # watched for 4 (sold), 4 (sold), 0 (sold) and 8 days (still listed)
+    curve = [tuple(r)[1:] for r in watched.sale_time_curves(spark, str(tmp_path)).orderBy("days").collect()]
+    assert curve == [(0, 4, 1, 0.75), (4, 3, 2, pytest.approx(0.25))]
+
+
 def test_record_history(spark, tmp_path):
     schema = "record_key string, url string, finished_at timestamp, pages_scraped int, total_bytes long"
     rows = [("k", "u", ts(2), 5, 50), ("k", "u", ts(1), 7, 90), ("k", "v", ts(2), 5, 40), ("j", "u", ts(1), 1, 1), ("j", "u", ts(1), 1, 1)]
