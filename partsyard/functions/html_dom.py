@@ -275,17 +275,6 @@ def _fast_parse(html: str) -> El | None:
 
 # ---------------------------------------------------------------- traversal
 
-def iter_elements(el: El):
-    """Descendant elements of ``el`` in document order (``el`` excluded)."""
-    stack = list(reversed([c for c in el.children if isinstance(c, El)]))
-    while stack:
-        node = stack.pop()
-        yield node
-        kids = [c for c in node.children if isinstance(c, El)]
-        if kids:
-            stack.extend(reversed(kids))
-
-
 def find_all(el: El, tag: str | None = None, cls: str | None = None, pred=None):
     """Descendants of ``el`` in document order matching tag, class and predicate."""
     index = el.doc
@@ -442,7 +431,6 @@ def _stage_form(form: El) -> dict:
         "price_text": text(price_el),
         "seller_text": _seller(form),
         "address": _address_lines(block),
-        "n_cells": len(cells),
         "mileage": text(cells[2]) if len(cells) > 2 else None,
         "grade": text(cells[3]) if len(cells) > 3 else None,
         "tokens": stripped_pieces(cells[4]) if len(cells) >= 5 else [],
@@ -451,7 +439,6 @@ def _stage_form(form: El) -> dict:
         "has_img": has_img,
         "img_src": img_src,
         "script_text": raw_string(script) if script is not None else None,
-        "has_script": script is not None,
         "tooltip": tip.attrs.get("data-original-title") if tip is not None else None,
     }
 
@@ -482,6 +469,15 @@ def _stage_table_row(tr: El, cells: list[El]) -> dict:
     }
 
 
+def structure(el: El) -> str:
+    """The elements from the outermost one down to ``el``, each with its classes: ``html/body/table.wide/tr/td/a``."""
+    steps = []
+    while el.parent is not None:
+        steps.append(".".join([el.tag, *(el.attrs.get("class") or "").split()]))
+        el = el.parent
+    return "/".join(reversed(steps))
+
+
 def stage_page(html: str | None) -> dict | None:
     """Stage everything the listing rules need from one page; None for no page."""
     if html is None or html == "":
@@ -564,4 +560,7 @@ def stage_page(html: str | None) -> dict | None:
         "page_address": _address_lines(block),
         "forms": forms,
         "trows": trows,
+        "item_links": [
+            {"href": a.attrs["href"], "structure": structure(a)} for a in find_all(root, "a", pred=_href_contains("itemdetail"))
+        ],
     }

@@ -33,7 +33,6 @@ OLD_ROW = T.StructType(
         T.StructField("price_text", _S),
         T.StructField("seller_text", _S),
         T.StructField("address", _ARR_S),
-        T.StructField("n_cells", _I),
         T.StructField("mileage", _S),
         T.StructField("grade", _S),
         T.StructField("tokens", _ARR_S),
@@ -42,7 +41,6 @@ OLD_ROW = T.StructType(
         T.StructField("has_img", _B),
         T.StructField("img_src", _S),
         T.StructField("script_text", _S),
-        T.StructField("has_script", _B),
         T.StructField("tooltip", _S),
     ]
 )
@@ -69,6 +67,7 @@ APP = T.StructType(
 YARD = T.StructType(
     [T.StructField("text", _S), T.StructField("has_link", _B), T.StructField("href", _S)]
 )
+LINK = T.StructType([T.StructField("href", _S), T.StructField("structure", _S)])
 
 PAGE = T.StructType(
     [
@@ -81,6 +80,7 @@ PAGE = T.StructType(
         T.StructField("page_address", _ARR_S),
         T.StructField("forms", T.ArrayType(OLD_ROW)),
         T.StructField("trows", T.ArrayType(NEW_ROW)),
+        T.StructField("item_links", T.ArrayType(LINK)),
     ]
 )
 
