@@ -31,6 +31,7 @@ from partsyard.session import materialize
 # About the bytes of symbols compared in one call, and the most spans one group may bring to it.
 BATCH_BYTES = 512 << 10
 GROUP_SPANS = 1_000
+HOT_SHARE = 5_000
 _PLACE_BITS = np.uint64(28)
 _ROW = "id long, text_key long"
 
@@ -78,6 +79,19 @@ def _columns(names: str) -> list[str]:
     return [x.split()[0] for x in names.split(", ")]
 
 
+def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys are in ``counts``, which has each key once with its number of rows ``n``, and is written.
+
+    Keys that hold more than one in HOT_SHARE of the counted rows are
+    broadcast, so that no task gets all rows of one; there are fewer than
+    HOT_SHARE of them at any size.
+    """
+    limit = (counts.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE
+    hot = F.broadcast(counts.where(F.col("n") > limit).select(*keys))
+    others = rows.join(hot, keys, "left_anti").join(counts.where(F.col("n") <= limit).select(*keys), keys)
+    return rows.join(hot, keys).unionByName(others)
+
+
 def repeated_ranges(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     """``id, text_key, start, end``: symbol ranges covered by windows that also start elsewhere.
 
@@ -104,17 +118,17 @@ def repeated_ranges(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
                 )
 
     spans = materialize(docs.select("id", "text_key", "text").mapInArrow(locate, found_row), "window-spans")
-    often = spans.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = materialize(spans.join(often, "anchor"), "shared-spans")
+    often = materialize(spans.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
+    shared = materialize(join_counted(spans, often, ["anchor"]), "shared-spans")
     kinds = shared.groupBy("anchor", "span").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "text_key", "place", "first", "last")).alias("one")
     )
     kinds = materialize(kinds, "span-kinds")
-    whole = shared.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
+    whole = join_counted(shared, kinds.where("n > 1"), ["anchor", "span"]).select(
         "id", "text_key", F.col("first").alias("start"), (F.col("last") + width).alias("end")
     )
-    open_ = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    ask = kinds.join(open_.select("anchor"), "anchor").select("one.*", "anchor", (F.col("n") > 1).alias("known"))
+    open_ = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1")
+    ask = join_counted(kinds, materialize(open_, "open-anchors"), ["anchor"]).select("one.*", "anchor", (F.col("n") > 1).alias("known"))
     runs = materialize(_read_runs(docs, ask, alphabet), "window-runs")
     parts = []
     while True:
