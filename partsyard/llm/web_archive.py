@@ -37,6 +37,8 @@ _RECORD = pa.schema(
         ("payload_bytes", pa.int64()),
         ("refers_to", pa.int64()),
         ("payload", pa.binary()),
+        ("record_id", pa.string()),
+        ("refers_to_record", pa.string()),
     ]
 )
 
@@ -117,43 +119,64 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def archive_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of an open archive, one after the other.
+    """Headers (names in lower case) and block of every record of an open archive, one after the other.
 
     Raises ``ValueError`` where a record is cut short or its length is not the
     declared one.
     """
     data = source.read(CHUNK_BYTES)
     while data:
-        member, record = zlib.decompressobj(31), []
+        member, record, headers, start, end = zlib.decompressobj(31), bytearray(), {}, 0, None
         while not member.eof:
             if not data:
                 raise ValueError("the archive ends within a record")
-            record.append(member.decompress(data))
+            record += member.decompress(data)
             data = member.unused_data if member.eof else source.read(CHUNK_BYTES)
-        head, gap, rest = b"".join(record).partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        length = int(headers["Content-Length"])
-        if not gap or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-            raise ValueError(f"record {headers.get('WARC-Record-ID')} does not have its declared length")
-        yield headers, rest[:length]
+            if end is None and (gap := record.find(b"\r\n\r\n")) >= 0:
+                fields = (line.partition(":") for line in record[:gap].decode("utf-8", "replace").split("\r\n")[1:])
+                headers = {name.strip().lower(): value.strip() for name, _, value in fields}
+                start = gap + 4
+                end = start + int(headers["content-length"])
+            if end is not None and len(record) > end + 4:
+                break
+        if end is None or len(record) != end + 4 or record[end:] != b"\r\n\r\n":
+            raise ValueError(f"record {headers.get('warc-record-id')} does not have its declared length")
+        yield headers, bytes(record[start:end])
         data = data or source.read(CHUNK_BYTES)
 
 
 def _page_number(urn: str | None) -> int | None:
+    """The page id in a record id of :func:`write_archives`; None for record ids of other writers."""
     number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    return int(number) if number.isdecimal() or number[:1] == "-" and number[1:].isdecimal() else None
+
+
+def _same_digest(payload: bytes, digest: str) -> bool:
+    """Whether a payload has a digest like ``sha1:...``, in base32 or hex; digests of unknown kinds are not checked."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, payload).digest()
+    return value.rstrip("=").lower() in (found.hex(), base64.b32encode(found).decode().rstrip("=").lower())
 
 
 def _row(headers: dict[str, str], block: bytes) -> tuple:
-    http, _, payload = block.partition(b"\r\n\r\n")
-    declared = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    revisit = headers["WARC-Type"] == "revisit"
-    if not revisit and (base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest or len(payload) != declared):
-        raise ValueError(f"the payload of record {headers['WARC-Record-ID']} does not match its digest")
+    kind, digest = headers.get("warc-type"), headers.get("warc-payload-digest")
+    http, payload, declared = b"", block, None
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        lengths = [line.partition(b":")[2].strip() for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+        declared = int(lengths[0]) if lengths and lengths[0].isdigit() else None
+    revisit = kind == "revisit"
+    if not revisit:
+        if digest and not _same_digest(payload, digest) or kind == "response" and declared not in (None, len(payload)):
+            raise ValueError(f"the payload of record {headers.get('warc-record-id')} does not match its digest or length")
+        digest, declared = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
     return (
-        _page_number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"], digest, declared,
-        _page_number(headers.get("WARC-Refers-To")), None if revisit else payload,
+        _page_number(headers.get("warc-record-id")), headers.get("warc-target-uri"), kind, digest and digest.removeprefix("sha1:"),
+        declared, _page_number(headers.get("warc-refers-to")), None if revisit else payload,
+        headers.get("warc-record-id"), headers.get("warc-refers-to"),
     )
 
 
@@ -161,7 +184,9 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     """One row per record of the archives at ``path``: each file is read as a stream by one task.
 
     ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest``
-    (base32 SHA-1) are those of the full payload.
+    (base32 SHA-1) are those of the full payload.  Archives of other writers
+    may hold records of any type: their ``page_id`` and ``refers_to`` are null,
+    and a revisit has the size and digest that it states, or null.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +205,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                         yield _records(rows)
 
     archives = manifest.count()
-    kinds = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
+    kinds = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary, record_id string, refers_to_record string"
     return manifest.select("path").repartitionByRange(max(archives, 1), "path").mapInArrow(read, kinds)
 
 
@@ -188,10 +213,14 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORD)], schema=_RECORD)
 
 
+def archive_folder(spark: SparkSession) -> str:
+    """A new folder for archives beside the checkpoints, as a URI that names its file system to every executor."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(scratch_dir(spark, "web-archives"))
+    named = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return "file://" + named.removeprefix("file:") if named.startswith("file:/") and not named.startswith("file://") else named
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back: size, digest and kind of every page's record."""
-    out = scratch_dir(spark, "web-archives")
-    if "://" not in out:
-        out = "file://" + out.removeprefix("file:")
-    manifest = write_archives(with_revisits(read_table(spark, folder, "pages")), out)
+    manifest = write_archives(with_revisits(read_table(spark, folder, "pages")), archive_folder(spark))
     return read_archives(manifest).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -48,6 +48,31 @@ def test_equal_pages_spread_over_tasks(spark):
     assert {r["refers_to"] for r in rows if r["page_id"] < 199} == {199}
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # records as crawlers write them, made up for the test
+    def record(kind, number, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", *more, f"content-length:{len(block)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http, target = "Content-Type: application/http; msgtype=response", "WARC-Target-URI: http://a.test/"
+    page = b"<p>page</p>\r\n\r\nmore"
+    digest = "WARC-Payload-Digest: sha256:" + hashlib.sha256(page).hexdigest()
+    records = [
+        record("warcinfo", 1, b"software: a crawler\r\n", "Content-Type: application/warc-fields"),
+        record("request", 2, b"GET / HTTP/1.1\r\nHost: a.test\r\n\r\n", "Content-Type: application/http; msgtype=request", target),
+        record("response", 3, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page, http, target, digest),
+        record("revisit", 4, b"HTTP/1.1 200 OK\r\n\r\n", http, target, "WARC-Refers-To: <urn:uuid:3>"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    manifest = spark.createDataFrame([(f"file://{tmp_path}/crawl.warc.gz",)], "path string")
+    rows = web_archive.read_archives(manifest).collect()
+    assert [(r["record_type"], r["page_id"], r["record_id"]) for r in rows] == [
+        (kind, None, f"<urn:uuid:{i}>") for i, kind in enumerate(("warcinfo", "request", "response", "revisit"), 1)
+    ]
+    assert bytes(rows[2]["payload"]) == page and rows[2]["payload_bytes"] == len(page) and rows[2]["url"] == "http://a.test/"
+    assert rows[3]["payload"] is None and rows[3]["payload_digest"] is None and rows[3]["refers_to_record"] == "<urn:uuid:3>"
+
+
 def test_broken_archives_are_reported():
     # deliberately damaged records, made up for the test
     record = web_archive._record(1, "u", b"payload", hashlib.sha1(b"payload").hexdigest(), None, "1970-01-01T00:00:00Z")
