@@ -51,6 +51,10 @@ def options_in_order(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _usable_parts() -> "F.Column":
+    return F.filter(F.col("parts"), lambda p: F.coalesce(p["slug"], F.lit("")) != F.lit(""))
+
+
 def expand_options(options: DataFrame, site: str, run_ts: str) -> DataFrame:
     """One row per usable part option, or one placeholder row per model.
 
@@ -59,7 +63,7 @@ def expand_options(options: DataFrame, site: str, run_ts: str) -> DataFrame:
     left, yields one row with empty part fields, empty url and count 0.
     Keeps ``opt_file``, ``opt_row`` and ``part_pos`` for ordered jobs.
     """
-    kept = F.filter(F.col("parts"), lambda p: F.coalesce(p["slug"], F.lit("")) != F.lit(""))
+    kept = _usable_parts()
     placeholder = F.col("load_failed") | (F.coalesce(F.size(kept), F.lit(0)) == 0)
     empty_part = F.array(named_struct(name=F.lit(""), slug=F.lit("")))
     part_list = F.when(placeholder, empty_part).otherwise(
@@ -282,52 +286,38 @@ def catalog_links_capped(
     kept while fewer than ``max_links`` real links precede it, placeholders
     included.
 
-    The count of real links before each row is a distributed prefix sum:
-    rows are range-partitioned on the walk order and written once, the
-    driver receives one real-link count per partition (not the rows), and a
-    running sum inside each range partition adds that partition's offset.
-    A hot make is split across range partitions like any other key range.
+    The links are counted per model row first, and only the rows before the
+    cut are expanded.  The count before each row is a distributed prefix sum:
+    rows are range-partitioned on the walk order and written once, the driver
+    receives one count per partition (not the rows), and a running sum inside
+    each range partition adds that partition's offset.
     """
     if max_links <= 0:
         raise ValueError("max_links must be positive")
     opts = options_in_order(spark, folder).filter(year_int("year") >= 2010)
-    pos = F.struct("opt_file", "opt_row")
+    row = ["opt_file", "opt_row"]
     # First listed position of each year and each (year, make): grouped
     # minimums with map-side partial steps, so a hot make never lands in
     # one task, joined back on their (small) keys.
-    year_first = opts.groupBy("year").agg(F.min(pos).alias("year_first"))
-    make_first = opts.groupBy("year", "make").agg(F.min(pos).alias("make_first"))
-    opts = opts.join(year_first, "year").join(make_first, ["year", "make"])
-    links = expand_options(opts, site, run_ts).join(
-        opts.select("opt_file", "opt_row", "year_first", "make_first"), ["opt_file", "opt_row"]
-    )
-    order = [
-        F.col("year_first.opt_file").alias("k1"),
-        F.col("year_first.opt_row").alias("k2"),
-        F.col("make_first.opt_file").alias("k3"),
-        F.col("make_first.opt_row").alias("k4"),
-        F.col("opt_file").alias("k5"),
-        F.col("opt_row").alias("k6"),
-        F.col("part_pos").alias("k7"),
-    ]
-    keys = [f"k{i}" for i in range(1, 8)]
-    links = links.select(*LINK_COLUMNS, *order, has_text(F.col("url")).cast("long").alias("real"))
-    ranged = materialize(
-        links.repartitionByRange(*keys).withColumn("pid", F.spark_partition_id()), "capped-links"
-    )
-    counts = sorted((r["pid"], r["n"]) for r in ranged.groupBy("pid").agg(F.sum("real").alias("n")).collect())
+    year_first = opts.groupBy("year").agg(F.min(F.struct(*row)).alias("year_first"))
+    make_first = opts.groupBy("year", "make").agg(F.min(F.struct(*row)).alias("make_first"))
+    real = F.when(F.col("load_failed"), 0).otherwise(F.coalesce(F.size(_usable_parts()), F.lit(0))).cast("long").alias("real")
+    sizes = opts.select("year", "make", *row, real).join(year_first, "year").join(make_first, ["year", "make"])
+    order = ["year_first", "make_first", *row]
+    sizes = sizes.select(*order, "real").repartitionByRange(*order).withColumn("pid", F.spark_partition_id())
+    sizes = materialize(sizes, "links-per-model")
     offsets, total = [], 0
-    for pid, n in counts:
-        offsets.append((pid, total))
-        total += n
-    if total < max_links:
-        return ranged.select(*LINK_COLUMNS)
+    for r in sorted(sizes.groupBy("pid").agg(F.sum("real").alias("n")).collect()):
+        offsets.append((r["pid"], total))
+        total += r["n"]
     offset_df = spark.createDataFrame(offsets, "pid int, offset long")
-    before = Window.partitionBy("pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     prior = F.col("offset") + F.coalesce(F.sum("real").over(before), F.lit(0))
     # One offset per range partition: bounded by the partition count.
-    kept = ranged.join(F.broadcast(offset_df), "pid").withColumn("prior", prior).filter(F.col("prior") < F.lit(max_links))
-    return kept.select(*LINK_COLUMNS)
+    reached = sizes.join(F.broadcast(offset_df), "pid").select(*row, prior.alias("prior")).filter(F.col("prior") < max_links)
+    reached = materialize(reached, "models-before-cut")
+    links = expand_options(opts.join(reached, row, "left_semi"), site, run_ts).join(reached, row)
+    return links.filter(F.col("prior") + F.col("part_pos") < max_links).select(*LINK_COLUMNS)
 
 
 # ---------------------------------------------------------------- counts

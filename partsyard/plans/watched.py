@@ -184,3 +184,37 @@ def record_results_history(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("pages_scraped") - F.lag("pages_scraped").over(runs)).alias("page_change"),
         (F.col("total_bytes") - F.lag("total_bytes").over(runs)).alias("byte_change"),
     )
+
+
+def listing_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing that a stored run added, removed or changed against the run before of the same url.
+
+    Applied in order of time, the changes give the listings of the latest run.
+    Each run's items are set beside those of the next run by one aggregation,
+    with a hash for the values of each field, so no runs are joined.
+    """
+    stored = tables.record_runs(spark, folder).select("url", "finished_at", "parts")
+    listing = stored.schema["parts"].dataType.elementType
+    fields = sorted(f.name for f in listing if f.name not in ("detail_url", "run_timestamp"))
+    run = ["url", "finished_at"]
+    next_at = F.lead("finished_at").over(Window.partitionBy("url").orderBy("finished_at")).alias("next_at")
+    runs = stored.select(*run).distinct().select(*run, next_at)
+    rows = stored.select(*run, F.explode("parts").alias("part")).filter(F.col("part.detail_url").isNotNull())
+
+    def values(field: str) -> F.Column:
+        # null is a value too, and differs from an empty text or list
+        found = F.sort_array(F.collect_set(F.struct(F.col(f"part.{field}").alias("v"))))
+        return F.xxhash64(F.to_json(found, {"ignoreNullFields": "false"})).alias(field)
+
+    items = rows.groupBy(*run, F.col("part.detail_url").alias("detail_url")).agg(*map(values, fields))
+    items = items.join(runs, run).withColumn("item", F.struct(*fields))
+    sides = F.array(
+        F.struct(F.col("finished_at").alias("at"), F.col("item").alias("now"), F.lit(None).cast(items.schema["item"].dataType).alias("before")),
+        F.struct(F.col("next_at").alias("at"), F.lit(None).cast(items.schema["item"].dataType).alias("now"), F.col("item").alias("before")),
+    )
+    met = items.select("url", "detail_url", F.explode(sides).alias("s")).filter("s.at is not null")
+    both = met.groupBy("url", F.col("s.at").alias("finished_at"), "detail_url").agg(F.max("s.now").alias("now"), F.max("s.before").alias("before"))
+    differing = F.array_compact(F.array(*[F.when(F.col("now")[f] != F.col("before")[f], F.lit(f)) for f in fields]))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")
+    changes = both.select("url", "finished_at", "detail_url", change.alias("change"), differing.alias("changed_fields"))
+    return changes.filter((F.col("change") != "changed") | (F.size("changed_fields") > 0))
