@@ -9,7 +9,7 @@ than per-row sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
@@ -35,25 +35,12 @@ def seller_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct sellers with location, listing volume, yards and makes."""
     rows = _listings(spark, folder).filter(F.col("seller").isNotNull())
     key = ["seller", "seller_city", "seller_state", "seller_phone"]
-    base = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("listings"))
-    yards = (
-        rows.filter(F.col("yard_id").isNotNull())
-        .select(*key, "yard_id")
-        .distinct()
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("yard_id")).alias("yards"))
+    fine = rows.groupBy(*key, "yard_id", "source_make").agg(F.count("*").alias("n"))
+    return fine.groupBy(*key).agg(
+        F.sum("n").alias("listings"),
+        F.sort_array(F.collect_set("yard_id")).alias("yards"),
+        F.size(F.collect_set("source_make")).cast("long").alias("makes"),
     )
-    makes = rows.select(*key, "source_make").distinct().groupBy(*key).agg(F.count("source_make").alias("makes"))
-    out = base.join(yards, _null_safe(base, yards, key), "left").select(
-        *[base[c] for c in key], "listings", "yards"
-    )
-    out = out.join(makes, _null_safe(out, makes, key), "left").select(
-        *[out[c] for c in key],
-        "listings",
-        F.coalesce("yards", F.array().cast("array<string>")).alias("yards"),
-        F.coalesce("makes", F.lit(0)).cast("long").alias("makes"),
-    )
-    return out
 
 
 def seller_identities(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,13 +76,6 @@ def same_sellers(sellers: DataFrame) -> DataFrame:
     return rows.join(groups, "node").select(*sellers.columns, F.md5("component").alias("seller_id"))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, key: list[str]):
-    cond = None
-    for c in key:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
 
 def top_sellers_per_part(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` sellers with most listings for each source part name."""
@@ -138,39 +118,26 @@ def approx_distinct_vins(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_detail_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Items shown under more than one record, page or row."""
     rows = _listings(spark, folder).filter(F.col("detail_url").isNotNull())
-    per_record = rows.groupBy("detail_url", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_record.groupBy("detail_url").agg(
-        F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("records")
-    )
-    urls = (
-        rows.select("detail_url", "source_url")
-        .distinct()
-        .groupBy("detail_url")
-        .agg(F.sort_array(F.collect_list("source_url")).alias("urls"))
-    )
-    return counts.filter(F.col("occurrences") >= 2).join(urls, "detail_url").select(
-        "detail_url", "occurrences", "records", "urls"
+    # a record has one source url
+    per_record = rows.groupBy("detail_url", "line_no", "source_url").agg(F.count("*").alias("n"))
+    items = per_record.groupBy("detail_url").agg(
+        F.sum("n").alias("occurrences"), F.count("*").alias("records"), F.sort_array(F.collect_set("source_url")).alias("urls")
     )
+    return items.filter(F.col("occurrences") >= 2)
 
 
 def yard_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, distance coverage, nearest distance and sellers per yard."""
-    rows = _listings(spark, folder)
-    base = rows.groupBy("yard_id").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count("distance_miles").alias("with_distance"),
-        F.min(F.col("distance_miles").try_cast("int")).alias("min_distance"),
-    )
-    sellers = (
-        rows.filter(F.col("seller").isNotNull())
-        .select("yard_id", "seller")
-        .distinct()
-        .groupBy("yard_id")
-        .agg(F.count(F.lit(1)).alias("sellers"))
+    per_seller = _listings(spark, folder).groupBy("yard_id", "seller").agg(
+        F.count("*").alias("n"),
+        F.count("distance_miles").alias("measured"),
+        F.min(F.col("distance_miles").try_cast("int")).alias("nearest"),
     )
-    joined = base.join(sellers, base["yard_id"].eqNullSafe(sellers["yard_id"]), "left")
-    return joined.select(
-        base["yard_id"], "listings", "with_distance", "min_distance", F.coalesce("sellers", F.lit(0)).cast("long").alias("sellers")
+    return per_seller.groupBy("yard_id").agg(
+        F.sum("n").alias("listings"),
+        F.sum("measured").alias("with_distance"),
+        F.min("nearest").alias("min_distance"),
+        F.count("seller").alias("sellers"),
     )
 
 
@@ -203,21 +170,15 @@ def nearest_listing_per_record(spark: SparkSession, folder: str) -> DataFrame:
 def vin_offers_across_records(spark: SparkSession, folder: str) -> DataFrame:
     """VINs offered under several catalog records (interchange between models)."""
     rows = _listings(spark, folder).filter(R.has_text(F.col("vin")))
-    per_record = rows.groupBy("vin", "line_no").agg(
-        F.min("price").alias("lo"), F.max("price").alias("hi")
-    )
-    counts = per_record.groupBy("vin").agg(
-        F.count(F.lit(1)).alias("records"), F.min("lo").alias("min_price"), F.max("hi").alias("max_price")
-    )
-    models = (
-        rows.select("vin", "source_make", "source_model")
-        .distinct()
-        .groupBy("vin")
-        .agg(F.count(F.lit(1)).alias("models"))
-    )
-    return counts.filter(F.col("records") >= 2).join(models, "vin").select(
-        "vin", "records", "models", "min_price", "max_price"
+    # a record has one make and model
+    per_record = rows.groupBy("vin", "line_no", "source_make", "source_model").agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+    offers = per_record.groupBy("vin").agg(
+        F.count("*").alias("records"),
+        F.size(F.collect_set(F.struct("source_make", "source_model"))).cast("long").alias("models"),
+        F.min("lo").alias("min_price"),
+        F.max("hi").alias("max_price"),
     )
+    return offers.filter(F.col("records") >= 2)
 
 
 def interchange_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,14 +212,10 @@ def price_quantiles_per_part(spark: SparkSession, folder: str) -> DataFrame:
 
 def condition_mix_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each listing grade per make, with its condition text."""
-    rows = _listings(spark, folder)
-    per_grade = rows.groupBy("source_make", "grade").agg(F.count(F.lit(1)).alias("listings"))
-    per_make = rows.groupBy("source_make").agg(F.count(F.lit(1)).alias("total"))
-    joined = per_grade.join(per_make, per_grade["source_make"].eqNullSafe(per_make["source_make"]))
-    return joined.select(
-        per_grade["source_make"],
-        "grade",
-        R.condition_description(F.col("grade")).alias("condition_description"),
-        "listings",
-        (F.col("listings") / F.col("total")).alias("share"),
+    per_grade = _listings(spark, folder).groupBy("source_make", "grade").agg(F.count("*").alias("listings"))
+    # one row per make and grade: a make's window is small
+    total = F.sum("listings").over(Window.partitionBy("source_make"))
+    return per_grade.select(
+        "source_make", "grade", R.condition_description(F.col("grade")).alias("condition_description"), "listings",
+        (F.col("listings") / total).alias("share"),
     )
