@@ -76,7 +76,6 @@ def same_sellers(sellers: DataFrame) -> DataFrame:
     return rows.join(groups, "node").select(*sellers.columns, F.md5("component").alias("seller_id"))
 
 
-
 def top_sellers_per_part(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` sellers with most listings for each source part name."""
     counts = (
@@ -190,7 +189,8 @@ def interchange_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("source_make", F.lit("")),
         F.coalesce("source_model", F.lit("")),
     )
-    keyed = rows.select("source_year", "source_make", "source_model", node.alias("node"), "detail_url")
+    keyed = rows.select("source_year", "source_make", "source_model", node.alias("node"), "detail_url").distinct()
+    keyed = materialize(keyed, "model-items")
     nodes = keyed.select("source_year", "source_make", "source_model", "node").distinct()
     edges = keyed.filter(F.col("detail_url").isNotNull()).select("node", F.col("detail_url").alias("item")).distinct()
     comp = connected_components(nodes.select("node").distinct(), edges)
