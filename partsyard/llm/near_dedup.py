@@ -8,7 +8,9 @@ in two passes over blocks of limited size:
 * every document meets the smallest document it shares most bands with, so a
   family of near copies of any size is joined by one comparison each;
 * bands whose documents are still in several groups are compared in pairs of
-  blocks, but never within the largest group.
+  blocks, but never within the largest group.  Where that takes many blocks,
+  as for texts that share half their words with thousands of others, only
+  documents that have one of their rarest shingles in common are compared.
 
 The links' connected components are the groups.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsyard.llm.minhash import band_keys, shingle_sets, signatures
@@ -33,6 +35,10 @@ SIMILARITY_PERCENT = 75
 BAND_SLOTS = 4
 BLOCK_DOCS = 200
 BLOCK_SHINGLES = 1_000_000
+# Documents that hang together by shared bands are compared in pairs of blocks up to this many blocks.
+CLUSTER_BLOCKS = 12
+# A little more than log(100 / SIMILARITY_PERCENT), the largest difference of two near sets' log sizes.
+SIZE_CLASS = 0.288
 
 
 def shingle_sketches(docs: DataFrame) -> DataFrame:
@@ -148,7 +154,7 @@ def star_places(met: DataFrame) -> DataFrame:
     )
 
 
-def open_places(met: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame:
+def open_places(docs: DataFrame, met: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame:
     """``id, label, blocks`` of documents whose bands hold pairs that are neither compared nor in one group.
 
     ``links`` are those found among ``stars``.  Of the documents that hang
@@ -168,6 +174,21 @@ def open_places(met: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame
     still = marked.join(bands.where("not one_group and not coalesce(compared, false)").select("band"), "band")
     clusters = component_labels(still.select(F.col("id").alias("a"), F.col("head").alias("b")))
     members = known.join(clusters, F.col("id") == F.col("node")).select("id", "label", "shingles", F.col("component").alias("cluster"))
+    members = materialize(members, "open-clusters")
+    sizes = members.groupBy("cluster").agg(_blocks(F.count("*"), F.sum("shingles")).alias("size"))
+    crowds = materialize(sizes.where(F.col("size") > CLUSTER_BLOCKS).select("cluster"), "crowded-clusters")
+    if crowds.isEmpty():
+        return cluster_places(members)
+    crowded = materialize(members.join(crowds, "cluster", "left_semi").drop("cluster"), "crowded-documents")
+    return cluster_places(members.join(crowds, "cluster", "left_anti").unionByName(rare_clusters(docs, crowded)))
+
+
+def cluster_places(members: DataFrame) -> DataFrame:
+    """``id, label, blocks`` such that any two documents of a cluster meet, but for those of its largest group.
+
+    ``members`` has ``id, label, shingles`` (their number) and ``cluster``; a
+    document can be in several clusters.
+    """
     groups = members.groupBy("cluster", "label").agg(F.count("*").alias("docs"), F.sum("shingles").alias("total"))
     sizes = groups.groupBy("cluster").agg(
         F.max(F.struct("docs", "total", "label")).alias("main"), F.sum("docs").alias("docs"), F.sum("total").alias("total")
@@ -183,7 +204,46 @@ def open_places(met: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame
     start = F.when(in_main, F.col("first")).otherwise(F.lit(0))
     partners = F.filter(F.sequence(start, F.col("first") + F.col("others") - 1), lambda k: k != F.col("block"))
     pairs = F.transform(partners, lambda k: F.xxhash64("cluster", F.least(k, "block"), F.greatest(k, "block")))
-    return placed.where("others > 0").select("id", "label", pairs.alias("blocks"))
+    dealt = placed.where("others > 0").select("id", "label", pairs.alias("blocks"))
+    return dealt.groupBy("id", "label").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
+
+
+def rare_clusters(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (``id, label, shingles``) with a ``cluster`` for every rare shingle that several groups share.
+
+    Sets of a similarity of 75 % share 75 % of the larger one.  So in any
+    common order of shingles they share one of the first quarter of each.
+    With the rarest first, texts that have only frequent passages in common
+    share none.  Of shingles with the same documents one is kept.
+    """
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch["text"]):
+                hashes, first = shingle_sets(data, offsets)
+                sizes = np.diff(first)
+                at = pa.array(np.repeat(np.arange(end - row), sizes))
+                columns = [*(batch[c][row:end].take(at) for c in ("id", "label")), pa.array(np.repeat(sizes, sizes)), pa.array(hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "label", "shingles", "shingle"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members.hint("merge"), F.col("doc_id") == F.col("id"))
+    shingled = texts.select("id", "label", "text").mapInArrow(flat, "id long, label long, shingles long, shingle long")
+    shingled = materialize(shingled, "crowded-shingles")
+    # written first, so that Spark can split the rows of a frequent shingle in the join
+    often = materialize(shingled.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "frequent-shingles")
+    rarest = Window.partitionBy("id", "shingles").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    needed = F.ceil(F.col("shingles") * SIMILARITY_PERCENT / 100)
+    ranked = shingled.join(often.hint("merge"), "shingle", "left").withColumn("rank", F.dense_rank().over(rarest))
+    rare = ranked.where((F.col("rank") <= F.col("shingles") - needed + 1) & (F.col("n") > 1))
+    # the smaller of two near sets has 75 % of the larger one's size: they are of one size class or of neighbouring ones
+    size_class = F.floor(F.log("shingles") / SIZE_CLASS)
+    rare = rare.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    rare = materialize(rare.select("id", "label", "shingles", F.xxhash64("shingle", "class").alias("cluster")).distinct(), "rare-shingles")
+    shared = rare.groupBy("cluster").agg(
+        (F.min("label") < F.max("label")).alias("several"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")
+    )
+    chosen = materialize(shared.where("several").groupBy("n", "ids").agg(F.min("cluster").alias("cluster")).select("cluster"), "rare-clusters")
+    return rare.join(chosen.hint("merge"), "cluster", "left_semi")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -207,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     met = materialize(banded.join(heads.drop("last"), "band"), "shingle-heads")
     stars = materialize(star_places(met), "shingle-places")
     links = materialize(links_in_blocks(docs, stars.withColumn("label", F.col("id"))), "near-links")
-    links = links.unionByName(links_in_blocks(docs, open_places(met, stars, links)))
+    links = links.unionByName(links_in_blocks(docs, open_places(docs, met, stars, links)))
     copies = members.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = component_labels(links.unionByName(copies))
     labelled = sketches.join(groups, F.col("doc_id") == F.col("node"), "left")

@@ -69,6 +69,30 @@ def test_a_large_family_of_near_copies_is_compared_once_each(spark, monkeypatch)
     assert sum(dealt) < 2 * 150
 
 
+def test_texts_with_a_common_half_cost_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 3)
+    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCKS", 4)
+    dealt = []
+    compare = near_dedup.links_in_blocks
+
+    def counted(docs, places):
+        dealt.append(places.selectExpr("coalesce(sum(size(blocks)), 0)").first()[0])
+        return compare(docs, places)
+
+    monkeypatch.setattr(near_dedup, "links_in_blocks", counted)
+    common, work = prose(30, 160), []
+    for n in (60, 120):
+        # every fifth text is a near copy of the one before; all others share only the common half
+        rows = [(i, common + prose(1000 + i - (i % 5 == 4), 60) + f"end {i} of it") for i in range(n)]
+        got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows + rows[:2], "doc_id long, text string")).collect()
+        want = _groups(rows)
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == want
+        assert len({g for _, g in want.values()}) == n * 4 // 5
+        work.append(sum(dealt))
+        dealt.clear()
+    assert work[1] < 2.5 * work[0] and work[1] < 6 * 120
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = near_dedup.without_near_duplicates(odd_documents)
     want = {i for i, (_, g) in _groups([r for r in odd_rows() if r[0] is not None]).items() if i == g} | {None}
