@@ -74,6 +74,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     It estimates 1 - |x - y|^2 / (|x|^2 + |y|^2) for the texts' clause counts
     x and y; for texts that repeat no clause that is 2 * shared / (n + m).
+    A text of one short sentence has few clauses, so a single edit can leave 0.
     """
     lane, half = (1 << _LANE_BITS) - 1, 1 << (_LANE_BITS - 1)
     numbers = F.slice(
