@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsyard.functions import rules as R
+from partsyard.operators.extract import staged_rows
 from partsyard.plans.page_store import PageStore
-from partsyard.plans.pages import applications_from, kept_yards, last_per_yard, staged_pages
-from partsyard.session import scratch_dir
+from partsyard.plans.pages import applications_from, kept_yards, last_per_yard, page_index, staged_pages
+from partsyard.session import materialize, scratch_dir
 from partsyard.sources import tables
 from partsyard.sources.files import read_json_lines, write_json_lines
 
@@ -230,12 +231,12 @@ def interchange_probe(
     without a landed page or with empty html fails the job.  The two lists are
     written as two JSON-lines outputs, by default fresh ones beside the checkpoints.
     """
-    landed = tables.landed_pages(spark, folder)
     if probe_url is None:
-        # of each url the latest landing counts, as for the page itself
-        latest = landed.groupBy("url").agg(F.max(F.struct("fetched_at", R.has_text(F.col("html")).alias("full"))).alias("now"))
-        probe_url = latest.filter("now.full").agg(F.min("url")).first()[0]
-    one = staged_pages(spark, folder).filter(F.col("url") == F.lit(probe_url))
+        probe_url = page_index(spark, folder).filter("has_html").agg(F.min("url")).first()[0]
+    # one page is parsed from its own landings, so that a probe does not wait for all other pages
+    landed = tables.landed_pages(spark, folder).filter(F.col("url") == F.lit(probe_url))
+    current = landed.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("now")).select("url", "now.*")
+    one = materialize(staged_rows(current), "probe-page")
     found = one.select("has_html").collect()
     if not found or not found[0]["has_html"]:
         raise ValueError(f"probe page not landed or empty: {probe_url}")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from partsyard.plans import pages
-from tests.fixtures import LANDED, ts, write_table
+import pytest
+
+from partsyard.plans import listings, pages
+from tests.fixtures import LANDED, new_row, new_table, page, ts, write_table
 
 URL = "https://parts.example.test/engine"
 
@@ -12,6 +14,13 @@ def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_probe_parses_its_own_page_only(spark, tmp_path, monkeypatch):
+    rows = [(URL, page(new_table([new_row()])), ts(1)), (URL, page(new_table([new_row(), new_row(item=2)])), ts(2)), (URL + "2", page(""), ts(1))]
+    write_table(spark, str(tmp_path), "landed_pages", rows, LANDED)
+    monkeypatch.setattr(pages.PageStore, "refresh", lambda store: pytest.fail("parses every page"))
+    assert {r["kind"]: r["n"] for r in listings.interchange_probe(spark, str(tmp_path)).collect()} == {"applications": 0, "parts": 2}
+
+
 def test_the_page_index_sorts_no_pages(spark, tmp_path):
     rows = [("a", "x", ts(1)), ("a", None, ts(2)), ("b", "", ts(2)), ("b", "x", ts(2)), ("c", None, ts(1)), ("d", "x", ts(1)), ("d", "x", ts(1))]
     write_table(spark, str(tmp_path), "landed_pages", rows, LANDED)
