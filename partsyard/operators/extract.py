@@ -87,10 +87,19 @@ PAGE = T.StructType(
 _PAGE_ARROW = to_arrow_type(PAGE)
 
 
+# Pages that are Python objects at a time.  As such they take many times the memory
+# of their Arrow form, and an Arrow batch can hold thousands of pages.
+STAGED_AT_ONCE = 100
+
+
 @F.arrow_udf(PAGE)
 def _stage_pages(html: pa.Array) -> pa.Array:
-    staged = [stage_page(h) for h in html.to_pylist()]
-    return pa.array(staged, type=_PAGE_ARROW)
+    return stage_batch(html)
+
+
+def stage_batch(html: pa.Array) -> pa.Array:
+    slices = [html.slice(i, STAGED_AT_ONCE) for i in range(0, max(len(html), 1), STAGED_AT_ONCE)]
+    return pa.concat_arrays([pa.array([stage_page(h) for h in part.to_pylist()], type=_PAGE_ARROW) for part in slices])
 
 
 def stage(html: Column) -> Column:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gc
 
+import pyarrow as pa
 import pytest
 
 from partsyard.functions import html_dom
+from partsyard.operators import extract
 from partsyard.plans import listings, pages
 from tests.fixtures import LANDED, new_row, new_table, old_item, page, ts, write_table
 
@@ -28,6 +30,16 @@ def test_a_staged_page_leaves_nothing_to_the_garbage_collector():
         gc.enable()
 
 
+def test_a_batch_is_staged_in_slices(monkeypatch):
+    held = []
+    monkeypatch.setattr(extract, "STAGED_AT_ONCE", 2)
+    monkeypatch.setattr(extract.pa, "array", lambda rows, type: held.append(len(rows)) or pa.Array.from_pandas(rows, type=type))
+    htmls = [page(old_item(price=f"${n}")) if n else None for n in range(5)]
+    staged = extract.stage_batch(pa.Array.from_pandas(htmls, type=pa.string())).to_pylist()
+    assert held == [2, 2, 1]
+    assert staged[0] is None and [s["forms"][0]["price_text"] for s in staged[1:]] == ["$1", "$2", "$3", "$4"]
+
+
 def test_a_probe_parses_its_own_page_only(spark, tmp_path, monkeypatch):
     rows = [(URL, page(new_table([new_row()])), ts(1)), (URL, page(new_table([new_row(), new_row(item=2)])), ts(2)), (URL + "2", page(""), ts(1))]
     write_table(spark, str(tmp_path), "landed_pages", rows, LANDED)
