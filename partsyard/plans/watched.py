@@ -2,6 +2,10 @@
 
 A fetch is one url at one time; rows without html are no fetch, and of
 several versions of one fetch the greatest html counts.
+
+Items are joined by sorting both sides.  Spark judges their size by that of the
+compressed pages they are read from, which is many times smaller, and would
+otherwise send all items through its driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def item_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def _inventory(items: DataFrame, fetched: DataFrame) -> DataFrame:
     latest = fetched.filter(F.col("next_at").isNull()).select("url", F.col("fetched_at").alias("latest_at"))
-    shown = items.join(latest, "url")
+    shown = items.hint("merge").join(latest, "url")
     per_page = shown.groupBy("detail_url", "url").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -156,7 +160,7 @@ def fair_price_estimates(spark: SparkSession, folder: str, seed: int = 0) -> Dat
 def yard_inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per yard and day, how many items appeared on and disappeared from refetched pages."""
     items = watched_items(spark, folder).select(*FETCH, "yard_id", "detail_url").distinct()
-    placed = items.join(fetches(spark, folder), list(FETCH))
+    placed = items.hint("merge").join(fetches(spark, folder), list(FETCH))
     by_fetch = Window.partitionBy("url", "yard_id", "detail_url").orderBy("fetch_no")
     no = F.col("fetch_no")
     steps = placed.select(

@@ -9,7 +9,7 @@ import pytest
 
 from partsyard.functions import html_dom
 from partsyard.operators import extract
-from partsyard.plans import listings, pages
+from partsyard.plans import listings, pages, watched
 from tests.fixtures import LANDED, new_row, new_table, old_item, page, ts, write_table
 
 URL = "https://parts.example.test/engine"
@@ -54,3 +54,10 @@ def test_the_page_index_sorts_no_pages(spark, tmp_path):
     assert "Sort" not in plan(index)
     found = {r["url"]: (r["n_fetches"], r["last_fetched_at"], r["has_html"]) for r in index.collect()}
     assert found == {"a": (2, ts(2), False), "b": (2, ts(2), True), "c": (1, ts(1), False), "d": (2, ts(1), True)}
+
+
+@pytest.mark.parametrize("job", [watched.item_inventory, watched.yard_inventory_turnover])
+def test_watched_items_are_not_broadcast(spark, tmp_path, job):
+    rows = [(URL, page(old_item()), ts(1)), (URL, page(old_item(price="$2")), ts(2))]
+    write_table(spark, str(tmp_path), "watched_pages", rows, LANDED)
+    assert "Broadcast" not in plan(job(spark, str(tmp_path)))
