@@ -80,7 +80,7 @@ PAGE = T.StructType(
         T.StructField("page_address", _ARR_S),
         T.StructField("forms", T.ArrayType(OLD_ROW)),
         T.StructField("trows", T.ArrayType(NEW_ROW)),
-        T.StructField("item_links", T.ArrayType(LINK)),
+        T.StructField("unread_links", T.ArrayType(LINK)),
     ]
 )
 
@@ -117,11 +117,6 @@ def parse_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread_for_parse(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over :func:`parse_partitions` tasks for the Python parse, at any input size."""
-    return rows.repartition(parse_partitions(rows.sparkSession))
-
-
 def staged_rows(rows: DataFrame) -> DataFrame:
     """Add byte size, content flag and the staged DOM struct; drop the html."""
     html = F.col("html")

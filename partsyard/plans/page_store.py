@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from partsyard.functions import html_dom
 from partsyard.functions import rules as R
-from partsyard.operators.extract import PAGE, parse_partitions, spread_for_parse, staged_rows
-from partsyard.session import ensure_checkpoint_dir
+from partsyard.operators.extract import PAGE, parse_partitions, staged_rows
+from partsyard.session import ensure_checkpoint_dir, materialize
 from partsyard.sources import tables
 from partsyard.sources.snapshots import Snapshots
 
@@ -52,12 +52,12 @@ class PageStore:
 
         Where a listed file has changed or is gone, the table is built anew.
         """
-        while not self._covers_input():
+        while (missing := self._missing()) is not None and not self._add(missing):
             self.number, self.state = self.snapshots.latest()  # another session was faster
         return self
 
-    def _covers_input(self) -> bool:
-        """Adds what is missing; False if the table has changed meanwhile."""
+    def _missing(self) -> DataFrame | None:
+        """The input files that the table lacks; None if it covers the input."""
         listed = self.spark.read.format("binaryFile").load(self.source).select(*_FILE)  # reads no contents
         if self.state:
             known = self.spark.read.schema(listed.schema).parquet(*[self.snapshots.path(f) for f in self.state["ledger"]])
@@ -67,26 +67,25 @@ class PageStore:
                 self.state = {}
         # The new files' names: Spark's driver lists them for every read as well.
         new = listed.collect()
-        return not new and bool(self.state) or self._add(self.spark.createDataFrame(new, listed.schema), [r["path"] for r in new])
+        return self.spark.createDataFrame(new, listed.schema) if new or not self.state else None
 
-    def _add(self, listed: DataFrame, files: list[str]) -> bool:
+    def _add(self, listed: DataFrame) -> bool:
+        """Adds these files; False if the table has changed meanwhile."""
+        files = [r["path"] for r in listed.collect()]
         new = {"table": self.snapshots.new_folder("pages"), "buckets": parse_partitions(self.spark), "batches": [], "ledger": []}
         state = self.state or new
         batch, ledger = self.snapshots.new_folder("batch"), self.snapshots.new_folder("ledger")
         schema = self.spark.read.parquet(self.source).schema
         landed = self.spark.read.schema(schema).parquet(*files) if files else self.spark.createDataFrame([], schema)
-        # with fewer files than tasks, rows are dealt out before the parse
-        landed = landed if len(files) >= parse_partitions(self.spark) else spread_for_parse(landed)
-        url = F.col("url")
-        rows = landed.select("url", R.base_url_of(url).alias("base_url"), "fetched_at", F.xxhash64("html").alias("html_key"), "html")
-        self._write(staged_rows(rows), batch, state)
+        # pages are parsed where their bucket is written, so that each moves once
+        self._write(staged_rows(_keyed(landed).repartition(state["buckets"], "base_url")), batch, state)
         listed.write.parquet(self.snapshots.path(ledger))
         state = state | {"batches": [*state["batches"], batch], "ledger": [*state["ledger"], ledger]}
         if len(state["batches"]) >= MERGED_BATCHES:
             merged = self.snapshots.new_folder("batch")
-            self._write(self._rows(state).drop("batch"), merged, state)
+            self._write(self._rows(state).drop("batch").repartition(state["buckets"], "base_url"), merged, state)
             state["batches"] = [merged]
-        state["ties"] = self._ties(state)
+        state["ties"] = self._ties(self._rows(state))
         state["folders"] = [state["table"], *state["ledger"], *filter(None, [state["ties"]])]
         self.number, self.state = self.number + 1, state
         return self.snapshots.commit(self.number, state)
@@ -107,17 +106,18 @@ class PageStore:
         return name
 
     def _write(self, rows: DataFrame, batch: str, state: dict) -> None:
+        """Writes ``rows``, which are partitioned as the table's buckets are."""
         name = self._table(state, None if state["batches"] else rows.schema)
         rows = rows.select(*[c for c in self.spark.table(name).columns if c != "batch"], F.lit(batch).alias("batch"))
-        rows.repartition(state["buckets"], "base_url").write.insertInto(name)
+        rows.write.insertInto(name)
 
     def _rows(self, state: dict) -> DataFrame:
         return self.spark.table(self._table(state)).where(F.col("batch").isin(state["batches"]))
 
-    def _ties(self, state: dict) -> str | None:
+    def _ties(self, rows: DataFrame) -> str | None:
         """Where one url has different html of the same time, the greatest counts: a table of those, if there are any."""
         keys = ["url", "fetched_at"]
-        tied = self._rows(state).groupBy("base_url", *keys).agg(F.min("html_key").alias("low"), F.max("html_key").alias("high"))
+        tied = rows.groupBy("base_url", *keys).agg(F.min("html_key").alias("low"), F.max("html_key").alias("high"))
         tied = tied.where("low <> high").select(*keys)
         if tied.isEmpty():
             return None
@@ -130,21 +130,48 @@ class PageStore:
         """Every landed row, repeats included, with its parsed fields."""
         return self._rows(self.state).drop("batch", "html_key")
 
-    def _settled(self, rows: DataFrame) -> DataFrame:
+    def _settled(self, rows: DataFrame, ties: str | None) -> DataFrame:
         """``rows`` without those whose html is not the greatest of their url and time."""
-        if not self.state["ties"]:
+        if not ties:
             return rows
-        ties = self.spark.read.parquet(self.snapshots.path(self.state["ties"]))
-        return rows.join(ties, ["url", "fetched_at"], "left").where("greatest is null or greatest = html_key")
+        greatest = self.spark.read.parquet(self.snapshots.path(ties))
+        return rows.join(greatest, ["url", "fetched_at"], "left").where("greatest is null or greatest = html_key")
 
     def sizes(self) -> DataFrame:
         """``url, fetched_at, bytes``: the different landings of each url and their size."""
-        return self._settled(self._rows(self.state)).groupBy("base_url", "url", "fetched_at").agg(F.first("bytes").alias("bytes")).drop("base_url")
+        rows = self._settled(self._rows(self.state), self.state["ties"])
+        return rows.groupBy("base_url", "url", "fetched_at").agg(F.first("bytes").alias("bytes")).drop("base_url")
+
+    def _latest(self, rows: DataFrame, ties: str | None) -> DataFrame:
+        latest = self._settled(rows, ties).groupBy("base_url", "url").agg(F.max_by(F.struct(*_FACTS), "fetched_at").alias("now"))
+        return latest.select("url", "now.*")
 
     def current(self, wanted: DataFrame | None = None) -> DataFrame:
         """The latest landing of each url, or only of those whose ``base_url`` (and ``url``) are in ``wanted``."""
+        if not self.state:
+            self.refresh()
         rows = self._rows(self.state)
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "left_semi")
-        latest = self._settled(rows).groupBy("base_url", "url").agg(F.max_by(F.struct(*_FACTS), "fetched_at").alias("now"))
-        return latest.select("url", "now.*")
+        return self._latest(rows, self.state["ties"])
+
+    def chosen(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``current(wanted)``, written once.
+
+        If the table does not cover the input yet, only these pages are parsed
+        and the table stays as it is: who needs few pages does not wait for all.
+        """
+        if self._missing() is None:
+            return materialize(self.current(wanted), "chosen-pages")
+        landed, tasks = _keyed(tables.landed_pages(self.spark, self.folder)), parse_partitions(self.spark)
+        times = landed.groupBy("base_url", "url").agg(F.max("fetched_at").alias("latest")).join(wanted, wanted.columns, "left_semi")
+        # the side without html is the one that is held in memory, and pages are not sorted
+        times = times.drop("base_url").repartition(tasks, "url").hint("shuffle_hash")
+        newest = landed.repartition(tasks, "url").join(times, "url").where("fetched_at = latest").drop("latest")
+        rows = materialize(staged_rows(newest), "parsed-pages")
+        return materialize(self._latest(rows, self._ties(rows)), "chosen-pages")
+
+
+def _keyed(landed: DataFrame) -> DataFrame:
+    """Landed rows with their ``base_url`` and a key that tells different html apart."""
+    return landed.select("url", R.base_url_of(F.col("url")).alias("base_url"), "fetched_at", F.xxhash64("html").alias("html_key"), "html")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import sys
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from partsyard.functions import html_dom
 from partsyard.operators import extract
 from partsyard.plans import listings, pages, watched
+from partsyard.plans.page_store import PageStore
 from tests.fixtures import LANDED, new_row, new_table, old_item, page, ts, write_table
 
 URL = "https://parts.example.test/engine"
@@ -61,3 +63,23 @@ def test_watched_items_are_not_broadcast(spark, tmp_path, job):
     rows = [(URL, page(old_item()), ts(1)), (URL, page(old_item(price="$2")), ts(2))]
     write_table(spark, str(tmp_path), "watched_pages", rows, LANDED)
     assert "Broadcast" not in plan(job(spark, str(tmp_path)))
+
+
+def test_most_tags_of_a_page_cost_no_call():
+    html = page(old_item() * 5 + new_table([new_row()] * 10))
+    html_dom.stage_page(html)  # from now on its tags are known
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event == "call" else None)
+    try:
+        html_dom.parse(html)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < html.count("<") / 4
+
+
+def test_a_landed_page_moves_once_on_its_way_to_the_store(spark, tmp_path, monkeypatch):
+    write_table(spark, str(tmp_path), "landed_pages", [(URL, page(old_item()), ts(1))], LANDED)
+    plans, write = [], PageStore._write
+    monkeypatch.setattr(PageStore, "_write", lambda store, rows, *to: plans.append(plan(rows)) or write(store, rows, *to))
+    store = PageStore(spark, str(tmp_path), str(tmp_path / "store")).refresh()
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1 and store.current().count() == 1

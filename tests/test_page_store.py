@@ -54,6 +54,16 @@ def test_different_html_of_one_time_is_settled_across_files(spark, tmp_path):
     assert {url: facts[1:] for url, facts in found.items()} == {"u": (2, True), "v": (3, True), "w": (0, False)}
 
 
+def test_chosen_pages_are_the_same_before_and_after_the_store_is_filled(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "store")
+    land(spark, folder, [(URL, "b", ts(2)), (URL, "ccc", ts(2)), (URL, "b", ts(2)), (URL, "zzzz", ts(1)), (f"{URL}&currentpage=2", None, ts(1)), ("other", "x", ts(1))])
+    wanted = spark.createDataFrame([(URL,), ("never landed",), (URL,)], "base_url string")
+    store = PageStore(spark, folder, root)
+    before = sorted(store.chosen(wanted).collect())
+    assert store.number == -1 and [r["bytes"] for r in before] == [3, 0]
+    assert sorted(store.refresh().chosen(wanted).collect()) == before
+
+
 def test_a_replaced_file_builds_the_store_anew(spark, tmp_path):
     folder, root = str(tmp_path / "in"), str(tmp_path / "store")
     land(spark, folder, [("u", "first", ts(9))])
