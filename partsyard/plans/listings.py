@@ -96,13 +96,18 @@ def raw_listing_rows(pages: DataFrame, keep=("url",)) -> DataFrame:
         F.when(F.col("layout") == "old", _unified("page.forms", _OLD))
         .when(F.col("layout") == "new", _unified("page.trows", _NEW))
     )
-    return pages.filter(F.col("layout").isin("old", "new")).select(
+    staged = pages.filter(F.col("layout").isin("old", "new")).select(
         *keep,
         "layout",
-        last_per_yard(kept_yards()).alias("yards"),
+        kept_yards().alias("yards"),
         R.strip_trailing_count(F.col("page.label_text")).alias("interchange"),
-        F.posexplode(rows).alias("pos", "r"),
-    ).withColumn("row_no", (F.col("pos") + 1).cast("int")).drop("pos")
+        rows.alias("rows"),
+    )
+    # what holds for the page is worked out before its rows are taken apart, once and not for every row
+    staged = staged.withColumn("yards", last_per_yard(F.col("yards")))
+    return staged.select(*keep, "layout", "yards", "interchange", F.posexplode("rows").alias("pos", "r")).withColumn(
+        "row_no", (F.col("pos") + 1).cast("int")
+    ).drop("pos")
 
 
 def listing_fields(rows: DataFrame, keep=("url",)) -> DataFrame:

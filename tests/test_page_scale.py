@@ -83,3 +83,10 @@ def test_a_landed_page_moves_once_on_its_way_to_the_store(spark, tmp_path, monke
     monkeypatch.setattr(PageStore, "_write", lambda store, rows, *to: plans.append(plan(rows)) or write(store, rows, *to))
     store = PageStore(spark, str(tmp_path), str(tmp_path / "store")).refresh()
     assert len(plans) == 1 and plans[0].count("Exchange") == 1 and store.current().count() == 1
+
+
+def test_page_facts_are_not_worked_out_for_every_listing(spark, tmp_path):
+    write_table(spark, str(tmp_path), "landed_pages", [(URL, page(old_item()), ts(1))], LANDED)
+    rows = listings.raw_listing_rows(PageStore(spark, str(tmp_path), str(tmp_path / "store")).refresh().current())
+    per_listing, per_page = plan(rows).split("Generate", 1)
+    assert "yard=" in per_page and "yard=" not in per_listing
