@@ -1,7 +1,7 @@
 """Landed pages parsed once and kept: the table behind every job that reads page content.
 
-Parsing html is the costliest step there is, so each landed file is parsed when
-it is first seen.  The parsed landings go to a table bucketed by the pages'
+Parsing html is the costliest step there is, so each landed file is parsed once,
+for the first job that reads all pages.  The parsed landings go to a table bucketed by the pages'
 base url, which the pages of one target share: picking current pages, or the
 pages of some targets, then moves neither html nor parsed pages between tasks.
 A ledger lists the input files that the table covers.
