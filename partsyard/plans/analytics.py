@@ -54,9 +54,10 @@ def same_sellers(sellers: DataFrame) -> DataFrame:
 
     Rows are one seller if they share a phone number and their names are equal
     or a typing error apart, or if they share name and city.  Case, spaces and
-    punctuation do not count.  Names one character apart become equal when one
-    or both lose a character, so rows meet under such shortened names, and no
-    two of them are compared.
+    punctuation do not count.  Rows of one name and city are one place from the
+    start, so only places that share a phone number are left to be linked.
+    Names one character apart become equal when one or both lose a character,
+    so places meet under such shortened names, and no two of them are compared.
     """
     plain = {c: F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "") for c in ("seller", "seller_city")}
     rows = sellers.select(
@@ -66,14 +67,21 @@ def same_sellers(sellers: DataFrame) -> DataFrame:
         F.nullif(plain["seller_city"], F.lit("")).alias("city"),
         F.nullif(F.regexp_replace("seller_phone", r"[^0-9]", ""), F.lit("")).alias("phone"),
     )
-    rows = materialize(rows, "sellers")
-    places = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
-    shorter = F.transform(places, lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
-    by_phone = rows.filter(F.col("phone").isNotNull()).select("node", F.lit("phone"), "phone", F.explode(F.array_append(shorter, F.col("name"))))
-    by_city = rows.filter(F.col("city").isNotNull() & (F.col("name") != "")).select("node", F.lit("city"), "city", "name")
-    shared = by_phone.union(by_city).toDF("node", "kind", "value", "name")
-    groups = connected_components(rows.select("node"), shared.select("node", F.struct("kind", "value", "name").alias("item")))
-    return rows.join(groups, "node").select(*sellers.columns, F.md5("component").alias("seller_id"))
+    placed = F.col("city").isNotNull() & (F.col("name") != "")
+    rows = materialize(rows.withColumn("place", F.when(placed, F.to_json(F.struct("name", "city"))).otherwise(F.col("node"))), "sellers")
+    places = rows.groupBy("place").agg(F.min("node").alias("first"))
+
+    spellings = rows.filter(F.col("phone").isNotNull()).select("phone", "name", "place").distinct()
+    ends = spellings.groupBy("phone").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    spellings = spellings.join(ends.where("low <> high").select("phone"), "phone", "left_semi")
+    without = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    shorter = F.transform(without, lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name"))))
+    shared = spellings.select("place", "phone", F.explode(F.array_append(shorter, F.col("name"))).alias("name"))
+    groups = connected_components(places, shared.select("place", F.struct("phone", "name").alias("item")), "place")
+
+    members = materialize(places.join(groups, "place"), "seller-places")
+    ids = members.groupBy("component").agg(F.md5(F.min("first")).alias("seller_id"))
+    return rows.join(members.join(ids, "component").select("place", "seller_id"), "place").select(*sellers.columns, "seller_id")
 
 
 def top_sellers_per_part(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

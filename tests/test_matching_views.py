@@ -10,7 +10,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from partsyard.plans import fetches, listing_jobs
+from partsyard.plans import analytics, fetches, listing_jobs
 from partsyard.plans.analytics import same_sellers
 from partsyard.plans.run import ListingRun
 from tests.fixtures import LANDED, LINKS, SITE, new_row, new_table, page, ts, write_table
@@ -107,3 +107,16 @@ def test_sellers_with_spelling_variants_are_one(spark, seed):
             todo += new
         assert seen == {s for s in found if found[s] == found[r]}
     assert len(set(found.values())) > 5
+
+
+def test_only_sellers_that_share_a_phone_are_linked(spark, monkeypatch):
+    links = []
+    join = analytics.connected_components
+    monkeypatch.setattr(analytics, "connected_components", lambda nodes, edges, *names: links.append(edges.count()) or join(nodes, edges, *names))
+    # made-up names and numbers: one yard with many phones, many yards with a phone each, and two spellings
+    rows = [("Yard", "York", "PA", str(n)) for n in range(10)] + [(f"Parts {n * 111}", "Dayton", "OH", f"1{n}") for n in range(10)]
+    rows += [("Acme", "York", "PA", "99"), ("Acmee", "Dayton", "OH", "99")]
+    frame = spark.createDataFrame(rows, "seller string, seller_city string, seller_state string, seller_phone string")
+    found = same_sellers(frame).collect()
+    assert len(found) == 22 and len({r["seller_id"] for r in found}) == 12
+    assert links == [11]  # the two spellings, whole and each without one character

@@ -99,3 +99,11 @@ def test_a_listing_run_parses_the_pages_of_its_records_only(spark, tmp_path, mon
     write_table(spark, str(tmp_path), "landed_pages", rows, LANDED)
     monkeypatch.setattr(PageStore, "refresh", lambda store: pytest.fail("parses every page"))
     assert [r["row_no"] for r in listing_jobs.ListingRun(spark, str(tmp_path)).listings.orderBy("row_no").collect()] == [1, 2]
+
+
+def test_listings_join_their_records_without_being_broadcast(spark, tmp_path):
+    links = [(1, "True", URL, "2010", "Make", "Model", "Engine Assembly", "engine-assembly", None)]
+    write_table(spark, str(tmp_path), "link_rows", links, LINKS)
+    write_table(spark, str(tmp_path), "landed_pages", [(URL, page(old_item()), ts(1))], LANDED)
+    rows = listing_jobs.ListingRun(spark, str(tmp_path)).listings
+    assert "ShuffledHashJoin [page_url" in plan(rows) and rows.count() == 1
