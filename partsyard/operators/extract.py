@@ -11,13 +11,15 @@ The UDF is narrow (no shuffle); it runs wherever the page rows already are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from partsyard.functions.html_dom import stage_page
+from partsyard.functions.html_dom import stage_applications, stage_page
 from partsyard.functions.rules import has_text
 
 _S = T.StringType()
@@ -97,14 +99,22 @@ def _stage_pages(html: pa.Array) -> pa.Array:
     return stage_batch(html)
 
 
-def stage_batch(html: pa.Array) -> pa.Array:
+@F.arrow_udf(PAGE)
+def _stage_applications(html: pa.Array) -> pa.Array:
+    return stage_batch(html, stage_applications)
+
+
+def stage_batch(html: pa.Array, staged: Callable[[str | None], dict | None] = stage_page) -> pa.Array:
     slices = [html.slice(i, STAGED_AT_ONCE) for i in range(0, max(len(html), 1), STAGED_AT_ONCE)]
-    return pa.concat_arrays([pa.array([stage_page(h) for h in part.to_pylist()], type=_PAGE_ARROW) for part in slices])
+    return pa.concat_arrays([pa.array([staged(h) for h in part.to_pylist()], type=_PAGE_ARROW) for part in slices])
+
 
+def stage(html: Column, applications_only: bool = False) -> Column:
+    """Staged DOM struct of a page's html (NULL for NULL or empty html).
 
-def stage(html: Column) -> Column:
-    """Staged DOM struct of a page's html (NULL for NULL or empty html)."""
-    return _stage_pages(html)
+    With ``applications_only``, all fields but those of the applications facet are NULL.
+    """
+    return _stage_applications(html) if applications_only else _stage_pages(html)
 
 
 def parse_partitions(spark: SparkSession) -> int:
@@ -117,12 +127,12 @@ def parse_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def staged_rows(rows: DataFrame) -> DataFrame:
+def staged_rows(rows: DataFrame, applications_only: bool = False) -> DataFrame:
     """Add byte size, content flag and the staged DOM struct; drop the html."""
     html = F.col("html")
     return rows.select(
         *[c for c in rows.columns if c != "html"],
         F.coalesce(F.octet_length(html), F.lit(0)).cast("long").alias("bytes"),
         has_text(html).alias("has_html"),
-        stage(html).alias("page"),
+        stage(html, applications_only).alias("page"),
     ).withColumn("layout", F.when(F.col("has_html"), F.col("page.layout")).otherwise(F.lit("empty")))

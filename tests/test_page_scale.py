@@ -101,6 +101,17 @@ def test_a_listing_run_parses_the_pages_of_its_records_only(spark, tmp_path, mon
     assert [r["row_no"] for r in listing_jobs.ListingRun(spark, str(tmp_path)).listings.orderBy("row_no").collect()] == [1, 2]
 
 
+def test_the_applications_of_a_page_are_read_without_its_listings():
+    facet = '<div class="panel-body"><label class="checkbox">AT (2)</label><a class="name" href="?application=7">AT</a></div>'
+    once = page(old_item() * 20, apps=facet)
+    assert len(html_dom.parse(once, "applications-facet").tags) < len(html_dom.parse(once).tags) / 4
+    coded = once.replace("applications-facet", "applications&#45;facet")
+    for html in (once, once + once, coded, once + coded, page(old_item()), once[:-9], once.replace("</div>", "", 1), "<p", ""):
+        full, part = html_dom.stage_page(html), html_dom.stage_applications(html)
+        assert part == (full and {name: full[name] for name in ("label_text", "apps")})
+    assert len(html_dom.stage_applications(once + coded)["apps"]) == 2
+
+
 def test_listings_join_their_records_without_being_broadcast(spark, tmp_path):
     links = [(1, "True", URL, "2010", "Make", "Model", "Engine Assembly", "engine-assembly", None)]
     write_table(spark, str(tmp_path), "link_rows", links, LINKS)
