@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from partsyard.functions.html_dom import stage_applications, stage_page
+from partsyard.functions.html_dom import stage_applications, stage_page, stage_prices
 from partsyard.functions.rules import has_text
 
 _S = T.StringType()
@@ -104,17 +104,27 @@ def _stage_applications(html: pa.Array) -> pa.Array:
     return stage_batch(html, stage_applications)
 
 
+@F.arrow_udf(PAGE)
+def _stage_prices(html: pa.Array) -> pa.Array:
+    return stage_batch(html, stage_prices)
+
+
+_STAGED = {None: _stage_pages, "applications": _stage_applications, "prices": _stage_prices}
+
+
 def stage_batch(html: pa.Array, staged: Callable[[str | None], dict | None] = stage_page) -> pa.Array:
     slices = [html.slice(i, STAGED_AT_ONCE) for i in range(0, max(len(html), 1), STAGED_AT_ONCE)]
     return pa.concat_arrays([pa.array([staged(h) for h in part.to_pylist()], type=_PAGE_ARROW) for part in slices])
 
 
-def stage(html: Column, applications_only: bool = False) -> Column:
+def stage(html: Column, only: str | None = None) -> Column:
     """Staged DOM struct of a page's html (NULL for NULL or empty html).
 
-    With ``applications_only``, all fields but those of the applications facet are NULL.
+    With ``only="applications"``, all fields but those of the applications facet are NULL.
+    With ``only="prices"``, every listing row is there, with its price and the
+    fields that show extraction errors; the other fields are NULL.
     """
-    return _stage_applications(html) if applications_only else _stage_pages(html)
+    return _STAGED[only](html)
 
 
 def parse_partitions(spark: SparkSession) -> int:
@@ -127,12 +137,12 @@ def parse_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def staged_rows(rows: DataFrame, applications_only: bool = False) -> DataFrame:
+def staged_rows(rows: DataFrame, only: str | None = None) -> DataFrame:
     """Add byte size, content flag and the staged DOM struct; drop the html."""
     html = F.col("html")
     return rows.select(
         *[c for c in rows.columns if c != "html"],
         F.coalesce(F.octet_length(html), F.lit(0)).cast("long").alias("bytes"),
         has_text(html).alias("has_html"),
-        stage(html, applications_only).alias("page"),
+        stage(html, only).alias("page"),
     ).withColumn("layout", F.when(F.col("has_html"), F.col("page.layout")).otherwise(F.lit("empty")))

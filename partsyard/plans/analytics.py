@@ -212,7 +212,8 @@ def interchange_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_quantiles_per_part(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price quartiles per source part name (values present in the group)."""
-    rows = _listings(spark, folder).withColumn("pv", price_value(F.col("price"))).filter(F.col("pv").isNotNull())
+    listings = ListingRun(spark, folder, prices_only=True).listings
+    rows = listings.withColumn("pv", price_value(F.col("price"))).filter(F.col("pv").isNotNull())
     q = F.percentile_approx("pv", [0.25, 0.5, 0.75], 10000)
     agg = rows.groupBy("source_part_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("source_part_name", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))

@@ -155,21 +155,22 @@ class PageStore:
             rows = rows.join(wanted, wanted.columns, "left_semi")
         return self._latest(rows, self.state["ties"])
 
-    def chosen(self, wanted: DataFrame, applications_only: bool = False) -> DataFrame:
+    def chosen(self, wanted: DataFrame, only: str | None = None) -> DataFrame:
         """The rows of ``current(wanted)``, written once.
 
         If the table does not cover the input yet, only these pages are parsed
         and the table stays as it is: who needs few pages does not wait for all.
-        With ``applications_only``, layout and listings of these pages can be missing.
+        With ``only`` (see :func:`partsyard.operators.extract.stage`), other fields of these pages can be missing.
         """
         if self._missing() is None:
             return materialize(self.current(wanted), "chosen-pages")
-        landed, tasks = _keyed(tables.landed_pages(self.spark, self.folder)), parse_partitions(self.spark)
-        times = landed.groupBy("base_url", "url").agg(F.max("fetched_at").alias("latest")).join(wanted, wanted.columns, "left_semi")
+        landed, tasks = tables.landed_pages(self.spark, self.folder).select("url", "fetched_at", "html"), parse_partitions(self.spark)
+        times = landed.groupBy(R.base_url_of(F.col("url")).alias("base_url"), "url").agg(F.max("fetched_at").alias("latest"))
+        times = times.join(wanted, wanted.columns, "left_semi")
         # the side without html is the one that is held in memory, and pages are not sorted
         times = times.drop("base_url").repartition(tasks, "url").hint("shuffle_hash")
         newest = landed.repartition(tasks, "url").join(times, "url").where("fetched_at = latest").drop("latest")
-        rows = materialize(staged_rows(newest, applications_only), "parsed-pages")
+        rows = materialize(staged_rows(_keyed(newest), only), "parsed-pages")
         return materialize(self._latest(rows, self._ties(rows)), "chosen-pages")
 
 

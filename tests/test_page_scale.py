@@ -10,7 +10,7 @@ import pytest
 
 from partsyard.functions import html_dom
 from partsyard.operators import extract
-from partsyard.plans import listing_jobs, listings, pages, watched
+from partsyard.plans import analytics, listing_jobs, listings, pages, watched
 from partsyard.plans.page_store import PageStore
 from tests.fixtures import LANDED, LINKS, new_row, new_table, old_item, page, ts, write_table
 
@@ -118,3 +118,24 @@ def test_listings_join_their_records_without_being_broadcast(spark, tmp_path):
     write_table(spark, str(tmp_path), "landed_pages", [(URL, page(old_item()), ts(1))], LANDED)
     rows = listing_jobs.ListingRun(spark, str(tmp_path)).listings
     assert "ShuffledHashJoin [page_url" in plan(rows) and rows.count() == 1
+
+
+def test_price_quantiles_keep_no_other_fields_of_their_listings(spark, tmp_path, monkeypatch):
+    links = [(1, "True", URL, "2010", "Make", "Model", "Engine Assembly", "engine-assembly", None)]
+    write_table(spark, str(tmp_path), "link_rows", links, LINKS)
+    write_table(spark, str(tmp_path), "landed_pages", [(URL, page(old_item(price="$7") * 2), ts(1))], LANDED)
+    kept, chosen = [], PageStore.chosen
+    monkeypatch.setattr(PageStore, "chosen", lambda *args: kept.append(chosen(*args)) or kept[-1])
+    assert [tuple(r) for r in analytics.price_quantiles_per_part(spark, str(tmp_path)).collect()] == [("Engine Assembly", 2, 7.0, 7.0, 7.0)]
+    forms = kept[-1].select("page.forms").first()[0]
+    known = {name for form in forms for name, value in form.asDict().items() if value is not None}
+    assert len(forms) == 2 and known <= {"has_anchor", "link_href", "price_text", "has_img", "img_src"}
+
+
+def test_prices_are_read_as_with_all_fields():
+    for html in (page(old_item() * 2), page(new_table([new_row()] * 3)), page(""), "<p", ""):
+        full, part = html_dom.stage_page(html), html_dom.stage_prices(html)
+        assert (part is None) == (full is None)
+        for name, value in (part or {}).items():
+            rows = name in ("forms", "trows")
+            assert value == ([{c: row[c] for c in read} for row, read in zip(full[name], value, strict=True)] if rows else full[name])
